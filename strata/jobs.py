@@ -6,10 +6,17 @@ jobs also register their result as a temporary view under the report's name for
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import explore, reports
+from strata.operators.profile import columns_profile
+from strata.plans import checks, explore, reports
+from strata.plans import warehouse as wh
 from strata.plans.model import DEFAULT_AS_OF, DEFAULT_LOADED_AT, silver_from_sources, star_from_sources
+from strata.sources.readers import read_sources
+from strata.sources.schemas import ALL_SOURCES
+from strata.sources.store import TableStore
 
 
 def _star(spark: SparkSession, source_dir: str):
@@ -206,3 +213,126 @@ def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.product_segment_summary(_star(spark, source_dir), DEFAULT_AS_OF)
+
+
+# -- data quality ----------------------------------------------------------------------------------
+
+def _bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    from strata.plans.model import bronze_from_sources
+    return bronze_from_sources(spark, source_dir)
+
+
+def _all_silver(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return silver_from_sources(spark, source_dir, DEFAULT_AS_OF, DEFAULT_LOADED_AT)
+
+
+def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_primary_key(_bronze(spark, source_dir))
+
+
+def check_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_whitespace(_all_silver(spark, source_dir))
+
+
+def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_non_negative(_bronze(spark, source_dir))
+
+
+def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_date_order(_all_silver(spark, source_dir))
+
+
+def check_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_int_dates(_bronze(spark, source_dir))
+
+
+def check_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_amounts(_all_silver(spark, source_dir))
+
+
+def check_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_date_range(_all_silver(spark, source_dir), DEFAULT_AS_OF)
+
+
+def check_surrogate_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return checks.check_surrogate_unique(star.customers, star.products)
+
+
+def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_domains(_all_silver(spark, source_dir))
+
+
+def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return checks.check_orphans(star.sales, star.products, star.customers)
+
+
+# -- loads, catalog and profiles -------------------------------------------------------------------
+
+def warehouse_root(spark: SparkSession, source_dir: str) -> str:
+    """Where the warehouse built from ``source_dir`` lives: inside the session's warehouse location."""
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{base}/strata/{hashlib.sha1(source_dir.encode()).hexdigest()[:12]}"
+
+
+def _store(spark: SparkSession, source_dir: str) -> TableStore:
+    return TableStore(spark, warehouse_root(spark, source_dir))
+
+
+def _params(source_dir: str) -> wh.LoadParams:
+    return wh.LoadParams(source_dir, DEFAULT_AS_OF, DEFAULT_LOADED_AT)
+
+
+def _audit(spark: SparkSession, store: TableStore, rows) -> DataFrame:
+    return wh.record_audit(spark, store, rows).select("layer", "table_name", "rows", "status")
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the six extracts as bronze tables (always reloads)."""
+    store = _store(spark, source_dir)
+    return _audit(spark, store, wh.load_bronze(spark, store, _params(source_dir)))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean bronze into silver (bronze is landed first unless already current)."""
+    store, params = _store(spark, source_dir), _params(source_dir)
+    wh.load_bronze(spark, store, params, resume=True)
+    return _audit(spark, store, wh.load_silver(spark, store, params))
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the star and register the reports (earlier layers are brought up to date first)."""
+    store, params = _store(spark, source_dir), _params(source_dir)
+    wh.load_bronze(spark, store, params, resume=True)
+    wh.load_silver(spark, store, params, resume=True)
+    return _audit(spark, store, wh.publish_gold(spark, store, params))
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole load, resumable: tables already current for these inputs are kept."""
+    store = _store(spark, source_dir)
+    return _audit(spark, store, wh.warehouse_refresh(spark, store, _params(source_dir), resume=True))
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The check summary, saved as a table and read back from it."""
+    store, params = _store(spark, source_dir), _params(source_dir)
+    star = _star(spark, source_dir)
+    summary = checks.quality_report(_bronze(spark, source_dir), _all_silver(spark, source_dir), star.customers,
+                                    star.products, star.sales, DEFAULT_AS_OF)
+    store.write(summary, "audit", "quality_report", params.fingerprint("audit", "quality_report"))
+    return store.read("audit", "quality_report")
+
+
+def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every warehouse table with its row count (the warehouse is refreshed first if needed)."""
+    store = _store(spark, source_dir)
+    wh.warehouse_refresh(spark, store, _params(source_dir), resume=True)
+    return wh.profile_tables(spark, store)
+
+
+def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type, NULL count and longest text of every column of the seven raw extracts."""
+    tables = read_sources(spark, source_dir)
+    return columns_profile([(name, tables[name]) for name in ALL_SOURCES])
