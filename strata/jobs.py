@@ -11,10 +11,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.profile import columns_profile
-from strata.plans import checks, explore, reports
+from strata.plans import checks, explore, hr, reports
 from strata.plans import warehouse as wh
-from strata.plans.model import DEFAULT_AS_OF, DEFAULT_LOADED_AT, silver_from_sources, star_from_sources
-from strata.sources.readers import read_sources
+from strata.plans.model import (DEFAULT_AS_OF, DEFAULT_LOADED_AT, employees_from_sources, silver_from_sources,
+                                star_from_sources)
+from strata.sources.readers import read_named_source, read_sources
 from strata.sources.schemas import ALL_SOURCES
 from strata.sources.store import TableStore
 
@@ -336,3 +337,59 @@ def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type, NULL count and longest text of every column of the seven raw extracts."""
     tables = read_sources(spark, source_dir)
     return columns_profile([(name, tables[name]) for name in ALL_SOURCES])
+
+
+# -- employee attrition ----------------------------------------------------------------------------
+
+def hr_prepare(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the employee extract and save the fact, both dimensions and the removal report as tables."""
+    store, params = _store(spark, source_dir), _params(source_dir)
+    prepared = hr.prepare_employees(read_named_source(spark, source_dir, "hr_employees"))
+    for name, df in [("employees", prepared.employees), ("dim_department", prepared.departments),
+                     ("dim_job_role", prepared.job_roles), ("prepare_report", prepared.removal_report())]:
+        store.write(df, "hr", name, params.fingerprint("hr", name))
+    return store.read("hr", "employees")
+
+
+def _employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    return employees_from_sources(spark, source_dir)
+
+
+def conditional_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hr.conditional_rate(_employees(spark, source_dir))
+
+
+def hr_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hr.hr_kpis(_employees(spark, source_dir))
+
+
+def rate_by_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hr.rate_by_age_group(_employees(spark, source_dir))
+
+
+def measures_by_selector(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hr.measures_by_selector(_employees(spark, source_dir))
+
+
+def level_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hr.level_anomalies(_employees(spark, source_dir))
+
+
+def key_influencers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hr.key_influencers(_employees(spark, source_dir))
+
+
+def top_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hr.top_segments(_employees(spark, source_dir))
+
+
+def decomposition_tree(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hr.decomposition_tree(_employees(spark, source_dir))
+
+
+def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hr.segment_profile(_employees(spark, source_dir))
+
+
+def attrition_influence_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hr.attrition_influence_model(_employees(spark, source_dir))

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.dates import date_lit, parse_yyyymmdd, timestamp_ntz_lit
 from strata.functions.numbers import int_div
@@ -92,3 +93,41 @@ def to_date_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def stamp_load_time(df: DataFrame, loaded_at, col: str = "dwh_create_date") -> DataFrame:
     """Append the load timestamp as a TIMESTAMP_NTZ column."""
     return df.withColumn(col, timestamp_ntz_lit(loaded_at))
+
+
+_ORDERABLE = (T.NumericType, T.StringType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType,
+              T.BinaryType)
+
+
+def constant_columns(df: DataFrame) -> list[str]:
+    """Columns holding a single value over all rows of ``df``; NULL counts as a value of its own.
+
+    A column is constant when it is entirely NULL, or has no NULL and its minimum equals its maximum. All
+    columns are measured in one aggregation whose single row comes back to the driver. Columns of nested
+    types are never reported.
+    """
+    fields = [f for f in df.schema.fields if isinstance(f.dataType, _ORDERABLE)]
+    if not fields:
+        return []
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, f in enumerate(fields):
+        c = F.col(f"`{f.name}`")
+        aggs.append((F.count(c) == 0).alias(f"e{i}"))
+        aggs.append(((F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c))).alias(f"s{i}"))
+    row = df.agg(*aggs).collect()[0]
+    return [f.name for i, f in enumerate(fields) if row[f"e{i}"] or row[f"s{i}"]]
+
+
+def drop_constant_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``df`` without its constant columns (see ``constant_columns``), and the names dropped."""
+    dropped = constant_columns(df)
+    return df.drop(*dropped), dropped
+
+
+def with_ordinal(df: DataFrame, col: str, labels: Sequence[str], name: str) -> DataFrame:
+    """Add ``name`` = 1-based position of ``col`` in ``labels`` (exact match); other values and NULL get NULL."""
+    expr = None
+    for i, label in enumerate(labels, start=1):
+        cond = F.col(col) == F.lit(label)
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return df.withColumn(name, expr.cast("int"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import lookup_join
 from strata.session import materialize
 
 _PID = "__sk_partition"
@@ -38,3 +39,17 @@ def with_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str], num_pa
                    F.lit(0)).alias(_OFFSET))
     keyed = frozen.join(F.broadcast(offsets), _PID)
     return keyed.select((F.col(_OFFSET) + F.col(_IDX) + 1).cast("bigint").alias(name), *[F.col(f"`{c}`") for c in df.columns])
+
+
+def extract_dimension(df: DataFrame, col: str, key_name: str) -> tuple[DataFrame, DataFrame]:
+    """Split attribute ``col`` of ``df`` into a dimension and key the rows by it.
+
+    The dimension holds the distinct non-NULL values of ``col`` with ``key_name`` = 1..N in ascending
+    (binary) order, the same as a dense rank. It is joined back to ``df`` (broadcast only when it is proven
+    small), so every row gains ``key_name``; a NULL value gets a NULL key. Returns (dimension, keyed rows).
+    """
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    dim = with_surrogate_key(values, key_name, [col]).select(key_name, col)
+    keyed = lookup_join(df, dim.withColumnRenamed(col, "__dim_value"), F.col(col) == F.col("__dim_value"),
+                        "left")
+    return dim, keyed.drop("__dim_value")

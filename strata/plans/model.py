@@ -1,4 +1,5 @@
-"""From a folder of raw extracts to the silver tables and the gold star, for jobs that read the star.
+"""From a folder of raw extracts to the silver tables and the gold star, and to the prepared employee
+rows, for jobs that read them.
 
 The star is materialized once per (session, source folder, parameters): its surrogate keys are fixed by
 the build, and every later query of the same load reads the saved star instead of re-running the joins.
@@ -12,9 +13,10 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.gold import Star, build_star
+from strata.plans.hr import prepare_employees
 from strata.plans.silver import clean_all
 from strata.session import materialize
-from strata.sources.readers import read_sources
+from strata.sources.readers import read_named_source, read_sources
 from strata.sources.schemas import WAREHOUSE_SOURCES
 
 # Reference date for ages, recency and "future" birthdates, and the load stamp, used when a job is not
@@ -24,6 +26,7 @@ DEFAULT_LOADED_AT = dt.datetime(2024, 1, 1, 0, 0, 0)
 
 _lock = threading.Lock()
 _stars: dict[tuple, Star] = {}
+_employees: dict[tuple, DataFrame] = {}
 
 
 def bronze_from_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -49,3 +52,14 @@ def star_from_sources(spark: SparkSession, source_dir: str, as_of: dt.date = DEF
                         sales=materialize(built.sales))
             _stars[key] = star
     return star
+
+
+def employees_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The prepared employee rows of ``source_dir``, prepared and checkpointed once per session."""
+    key = (spark.sparkContext.applicationId, source_dir)
+    with _lock:
+        employees = _employees.get(key)
+        if employees is None:
+            employees = materialize(prepare_employees(read_named_source(spark, source_dir, "hr_employees")).employees)
+            _employees[key] = employees
+    return employees
