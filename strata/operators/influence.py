@@ -81,7 +81,7 @@ def fit_influence_model(df: DataFrame, target: Column, categorical: Sequence[str
                           outputCols=[f"__idx_{c}" for c in categorical],
                           handleInvalid="keep", stringOrderType="alphabetAsc"),
             OneHotEncoder(inputCols=[f"__idx_{c}" for c in categorical],
-                          outputCols=[f"__vec_{c}" for c in categorical], dropLast=False, handleInvalid="keep"),
+                          outputCols=[f"__vec_{c}" for c in categorical], dropLast=False),
             Imputer(inputCols=[f"__num_{c}" for c in numeric], outputCols=[f"__imp_{c}" for c in numeric],
                     strategy="median"),
             VectorAssembler(inputCols=[f"__vec_{c}" for c in categorical] + [f"__imp_{c}" for c in numeric],
