@@ -11,11 +11,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.profile import columns_profile
-from strata.plans import checks, explore, hr, reports
+from strata.plans import checks, explore, hr, reports, steps
 from strata.plans import warehouse as wh
 from strata.plans.model import (DEFAULT_AS_OF, DEFAULT_LOADED_AT, employees_from_sources, silver_from_sources,
                                 star_from_sources)
-from strata.sources.readers import read_named_source, read_sources
+from strata.sources.readers import read_csv_source, read_named_source, read_sources, source_path
 from strata.sources.schemas import ALL_SOURCES
 from strata.sources.store import TableStore
 
@@ -393,3 +393,101 @@ def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attrition_influence_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return hr.attrition_influence_model(_employees(spark, source_dir))
+
+
+# -- single steps over whole raw tables ------------------------------------------------------------
+
+def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return read_named_source(spark, source_dir, name)
+
+
+def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales extract read from ``source_dir/crm_sales_details.csv`` (header skipped, bound by position)."""
+    return read_csv_source(spark, source_path(source_dir, "crm_sales_details"), ALL_SOURCES["crm_sales_details"])
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the bronze sales table twice with the extract and return what readers see: the same rows."""
+    store, params = _store(spark, source_dir), _params(source_dir)
+    sales = _raw(spark, source_dir, "crm_sales_details")
+    for _ in range(2):
+        store.write(sales, "bronze", "crm_sales_details", params.fingerprint("bronze", "crm_sales_details"))
+    return store.read("bronze", "crm_sales_details")
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every audited table write of this warehouse (after a resumable refresh): layer, table, rows, seconds,
+    status, error and when it was logged."""
+    store = _store(spark, source_dir)
+    _audit(spark, store, wh.warehouse_refresh(spark, store, _params(source_dir), resume=True))
+    return store.read_log("audit", "load_audit")
+
+
+def dedup_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.dedup_latest(_raw(spark, source_dir, "crm_cust_info"))
+
+
+def trim_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.trim_text(_raw(spark, source_dir, "crm_cust_info"))
+
+
+def decode_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.decode_codes(_raw(spark, source_dir, "crm_cust_info"))
+
+
+def normalize_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.normalize_country(_raw(spark, source_dir, "erp_loc_a101"))
+
+
+def split_composite_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.split_composite_key(_raw(spark, source_dir, "crm_prd_info"))
+
+
+def conform_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.conform_keys(_raw(spark, source_dir, "erp_cust_az12"), _raw(spark, source_dir, "erp_loc_a101"))
+
+
+def validity_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.validity_ranges(_raw(spark, source_dir, "crm_prd_info"))
+
+
+def parse_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.parse_dates(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def repair_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.repaired_amounts(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def fix_invalid_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.fix_invalid_values(_raw(spark, source_dir, "crm_prd_info"), _raw(spark, source_dir, "erp_cust_az12"),
+                                    DEFAULT_AS_OF)
+
+
+def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.surrogate_keys(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def source_precedence(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver = _all_silver(spark, source_dir)
+    return steps.source_precedence(silver["silver_customers"], silver["silver_demographics"])
+
+
+def dedup_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.dedup_rows(_raw(spark, source_dir, "hr_employees"))
+
+
+def dedup_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.dedup_by_key(_raw(spark, source_dir, "hr_employees"))
+
+
+def drop_constant_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.without_constant_columns(_raw(spark, source_dir, "hr_employees"))
+
+
+def ordinal_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.ordinal_key(_raw(spark, source_dir, "hr_employees"))
+
+
+def extract_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.extract_dimensions(_raw(spark, source_dir, "hr_employees"))

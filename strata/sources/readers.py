@@ -47,14 +47,24 @@ def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
 
 
 def source_path(source_dir: str, name: str) -> str:
-    """Path of extract ``name`` in a folder holding ``name.parquet`` or ``name.csv``."""
-    for suffix in (".parquet", ".csv"):
-        candidate = os.path.join(source_dir, name + suffix)
-        if "://" in source_dir or os.path.exists(candidate):
-            return candidate
+    """Path of extract ``name`` in a folder holding ``name.parquet`` or ``name.csv`` (Parquet when both exist,
+    and on filesystems other than the local one)."""
+    local_dir = _local_path(source_dir)
+    if local_dir is not None and not os.path.exists(os.path.join(local_dir, name + ".parquet")) \
+            and os.path.exists(os.path.join(local_dir, name + ".csv")):
+        return os.path.join(source_dir, name + ".csv")
     return os.path.join(source_dir, name + ".parquet")
 
 
+def _local_path(path: str) -> str | None:
+    """``path`` on the local filesystem (``file:`` URIs included), or None for other filesystems."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return None if "://" in path else path
+
+
 def read_named_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read extract ``name`` from ``source_dir`` with the declared schema of that extract."""
     return read_source(spark, source_path(source_dir, name), ALL_SOURCES[name])
