@@ -20,7 +20,7 @@ def with_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str], num_pa
 
     A global window would sort every row in one task. Instead the rows are range-partitioned on the whole
     sort key and sorted within each partition; each row records its partition and position there, and the
-    result is checkpointed so those positions are fixed. A running total of the partition sizes (one row
+    result is materialized so those positions are fixed. A running total of the partition sizes (one row
     per partition, broadcast) then turns positions into global numbers.
     """
     spark = df.sparkSession

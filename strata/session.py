@@ -45,13 +45,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+    """Write ``df`` as Parquet under the shared checkpoint folder and return a DataFrame reading it back.
 
-    The result keeps the partitioning and ordering of ``df`` and has no lineage behind it, so a lost
-    executor only re-reads checkpoint files.
+    The copy has no lineage behind it, so a lost executor only re-reads files. Unlike an RDD checkpoint it
+    is columnar: later queries prune columns and push filters into the scan, and stay in generated code.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_name(prefix: str) -> str:
