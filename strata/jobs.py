@@ -420,7 +420,7 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     status, error and when it was logged."""
     store = _store(spark, source_dir)
     _audit(spark, store, wh.warehouse_refresh(spark, store, _params(source_dir), resume=True))
-    return store.read_log("audit", "load_audit")
+    return store.read_log("audit", "load_audit", wh.LOG_SCHEMA)
 
 
 def dedup_latest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -41,6 +41,9 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+# The load log: the audit rows of every load, each with when it was logged.
+LOG_SCHEMA = T.StructType(AUDIT_SCHEMA.fields + [T.StructField("logged_at", T.TimestampType())])
+
 
 @dataclass(frozen=True)
 class LoadParams:
@@ -172,8 +175,10 @@ def warehouse_refresh(spark: SparkSession, store: TableStore, params: LoadParams
         audit += rows
         if any(r.status != "ok" for r in rows):
             return audit
-    summary = quality_report_from_store(store, params.as_of)
-    store.write(summary, "audit", "quality_report", params.fingerprint("audit", "quality_report"))
+    fingerprint = params.fingerprint("audit", "quality_report")
+    current = store.latest("audit", "quality_report") if resume else None
+    if current is None or current.fingerprint != fingerprint:
+        store.write(quality_report_from_store(store, params.as_of), "audit", "quality_report", fingerprint)
     return audit
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Settings a job on this library wants; each is applied only where the session does not set it already.
 RECOMMENDED_CONF = {
@@ -49,11 +50,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The copy has no lineage behind it, so a lost executor only re-reads files. Unlike an RDD checkpoint it
     is columnar: later queries prune columns and push filters into the scan, and stay in generated code.
+    The copy is read with the known schema (every column nullable, as Parquet reads it), so no pass over
+    the files infers it.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+    return spark.read.schema(schema).parquet(path)
 
 
 def scratch_name(prefix: str) -> str:
