@@ -3,16 +3,18 @@ rows, for jobs that read them.
 
 The star is materialized once per (session, source folder, parameters): its surrogate keys are fixed by
 the build, and every later query of the same load reads the saved star instead of re-running the joins.
+The fact is keyed against the saved dimensions, so their plans run once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans.gold import Star, build_star
+from strata.plans.gold import Star, dim_customers, dim_products, fact_sales
 from strata.plans.hr import prepare_employees
 from strata.plans.silver import clean_all
 from strata.session import materialize
@@ -29,13 +31,13 @@ _stars: dict[tuple, Star] = {}
 _employees: dict[tuple, DataFrame] = {}
 
 
-def bronze_from_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The six typed warehouse extracts of ``source_dir``."""
+def bronze_from_sources(spark: SparkSession, source_dir: str) -> Mapping[str, DataFrame]:
+    """The six typed warehouse extracts of ``source_dir`` (each read when first used)."""
     return read_sources(spark, source_dir, WAREHOUSE_SOURCES)
 
 
 def silver_from_sources(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF,
-                        loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> dict[str, DataFrame]:
+                        loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> Mapping[str, DataFrame]:
     """The six silver tables (lazy) computed from the extracts of ``source_dir``."""
     return clean_all(bronze_from_sources(spark, source_dir), as_of, loaded_at)
 
@@ -47,9 +49,12 @@ def star_from_sources(spark: SparkSession, source_dir: str, as_of: dt.date = DEF
     with _lock:
         star = _stars.get(key)
         if star is None:
-            built = build_star(silver_from_sources(spark, source_dir, as_of, loaded_at))
-            star = Star(customers=materialize(built.customers), products=materialize(built.products),
-                        sales=materialize(built.sales))
+            silver = silver_from_sources(spark, source_dir, as_of, loaded_at)
+            customers = materialize(dim_customers(silver["silver_customers"], silver["silver_demographics"],
+                                                  silver["silver_locations"]))
+            products = materialize(dim_products(silver["silver_products"], silver["silver_categories"]))
+            sales = materialize(fact_sales(silver["silver_sales"], products, customers))
+            star = Star(customers=customers, products=products, sales=sales)
             _stars[key] = star
     return star
 

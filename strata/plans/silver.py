@@ -8,6 +8,7 @@ single projections with no shuffle; customers shuffle once by id (newest row per
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from strata.functions.text import decode, trim_spaces
 from strata.operators.cleanse import (close_versions, conform_key, fill_defaults, null_after, parse_int_dates,
                                       repair_amounts, split_key, stamp_load_time, to_date_columns)
 from strata.operators.dedup import latest_per_key
+from strata.sources.readers import LazyFrames
 
 # Code tables of the source systems: upper-case code -> label.
 MARITAL_STATUS = {"S": "Single", "M": "Married"}
@@ -91,12 +93,12 @@ SILVER_TABLES = {
 }
 
 
-def clean_all(bronze: dict[str, DataFrame], as_of: dt.date, loaded_at) -> dict[str, DataFrame]:
-    """All six silver tables from the six bronze tables, keyed by silver name."""
-    out = {}
-    for name, (source, cleaner, takes_as_of) in SILVER_TABLES.items():
-        out[name] = cleaner(bronze[source], as_of, loaded_at) if takes_as_of else cleaner(bronze[source], loaded_at)
-    return out
+def clean_all(bronze: Mapping[str, DataFrame], as_of: dt.date, loaded_at) -> LazyFrames:
+    """All six silver tables from the six bronze tables, keyed by silver name; each bronze table is read
+    only when a silver table that needs it is used."""
+    def build(source, cleaner, takes_as_of):
+        return cleaner(bronze[source], as_of, loaded_at) if takes_as_of else cleaner(bronze[source], loaded_at)
+    return LazyFrames({name: (lambda spec=spec: build(*spec)) for name, spec in SILVER_TABLES.items()})
 
 
 # Reference SQL (DuckDB, over views named like the raw extracts) for the six silver tables, with

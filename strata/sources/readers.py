@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,29 @@ def read_named_source(spark: SparkSession, source_dir: str, name: str) -> DataFr
     return read_source(spark, source_path(source_dir, name), ALL_SOURCES[name])
 
 
-def read_sources(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
-    """All (or the named) extracts of ``source_dir`` as typed DataFrames."""
-    return {name: read_named_source(spark, source_dir, name) for name in (names or ALL_SOURCES)}
+class LazyFrames(Mapping):
+    """Named DataFrames, each built on first access and kept.
+
+    Building a DataFrame over files can run a job (a Parquet reader reads a footer for the column names), so
+    a query that uses two of six tables should only pay for those two.
+    """
+
+    def __init__(self, factories: Mapping[str, Callable[[], DataFrame]]):
+        self._factories = dict(factories)
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._factories[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._factories)
+
+    def __len__(self) -> int:
+        return len(self._factories)
+
+
+def read_sources(spark: SparkSession, source_dir: str, names=None) -> LazyFrames:
+    """All (or the named) extracts of ``source_dir`` as typed DataFrames, each read when first used."""
+    return LazyFrames({name: (lambda n=name: read_named_source(spark, source_dir, n)) for name in (names or ALL_SOURCES)})
