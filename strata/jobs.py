@@ -15,6 +15,7 @@ from strata.plans import checks, explore, hr, reports, steps
 from strata.plans import warehouse as wh
 from strata.plans.model import (DEFAULT_AS_OF, DEFAULT_LOADED_AT, employees_from_sources, silver_from_sources,
                                 star_from_sources)
+from strata.session import require_shared
 from strata.sources.readers import read_csv_source, read_named_source, read_sources, source_path
 from strata.sources.schemas import ALL_SOURCES
 from strata.sources.store import TableStore
@@ -274,7 +275,8 @@ def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """Where the warehouse built from ``source_dir`` lives: inside the session's warehouse location."""
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{base}/strata/{hashlib.sha1(source_dir.encode()).hexdigest()[:12]}"
+    return require_shared(spark, f"{base}/strata/{hashlib.sha1(source_dir.encode()).hexdigest()[:12]}",
+                          "the warehouse location")
 
 
 def _store(spark: SparkSession, source_dir: str) -> TableStore:

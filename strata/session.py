@@ -41,10 +41,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_strata_checkpoints"
+    require_shared(spark, configured, "the checkpoint folder")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def require_shared(spark: SparkSession, path: str, what: str) -> str:
+    """``path``, after making sure every executor can reach it.
+
+    In local mode all tasks share the driver's disk. Otherwise a folder on the local filesystem would be a
+    different folder on every machine, so files written by one executor could not be read by another.
+    """
+    if spark.sparkContext.master.startswith("local"):
+        return path
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getScheme() == "file":
+        raise ValueError(f"{what} {path} is on the local disk of one machine; on a cluster set "
+                         "spark.checkpoint.dir and spark.sql.warehouse.dir to shared storage")
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and return a DataFrame reading it back.
 

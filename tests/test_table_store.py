@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import warehouse as wh
+from strata.session import require_shared
 from strata.sources.store import TableStore
 
 
@@ -119,3 +121,21 @@ def test_stopped_refresh_rerun_matches_uninterrupted_run(spark, tmp_path, data_d
     silver_commit = stopped.latest("silver", "crm_sales_details")
     wh.warehouse_refresh(spark, stopped, params)
     assert stopped.latest("silver", "crm_sales_details").version == silver_commit.version
+
+
+class _ClusterView:
+    """The test session seen as if its master were a cluster manager."""
+
+    def __init__(self, spark):
+        self._spark = spark
+        self.sparkContext = SimpleNamespace(master="spark://cluster:7077")
+        self._jvm = spark._jvm
+        self._jsc = spark._jsc
+
+
+def test_local_disk_is_refused_on_a_cluster(spark, tmp_path):
+    assert require_shared(spark, str(tmp_path), "scratch") == str(tmp_path)
+    with pytest.raises(ValueError, match="shared storage"):
+        require_shared(_ClusterView(spark), f"file:{tmp_path}", "the checkpoint folder")
+    with pytest.raises(ValueError, match="shared storage"):
+        require_shared(_ClusterView(spark), str(tmp_path), "the warehouse location")
