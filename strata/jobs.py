@@ -7,6 +7,8 @@ jobs also register their result as a temporary view under the report's name for
 from __future__ import annotations
 
 import hashlib
+import inspect
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -493,3 +495,15 @@ def ordinal_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     return steps.extract_dimensions(_raw(spark, source_dir, "hr_employees"))
+
+
+def registry() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every named job of this module: public functions of ``(spark, source_dir)`` returning a DataFrame."""
+    out = {}
+    for name, fn in globals().items():
+        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != __name__:
+            continue
+        sig = inspect.signature(fn)
+        if list(sig.parameters) == ["spark", "source_dir"] and sig.return_annotation in ("DataFrame", DataFrame):
+            out[name] = fn
+    return out

@@ -16,15 +16,26 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "strata", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app_name: str = "strata", shuffle_partitions: int | None = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with adaptive execution on and the UI off."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    """Create or reuse a session with adaptive execution on and the UI off.
+
+    ``master=None`` keeps the master given by ``spark-submit``; ``shuffle_partitions=None`` keeps the
+    cluster's setting.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra or {}).items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_CONF.items():
+        if key not in (extra or {}) and not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
