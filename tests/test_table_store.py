@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -139,3 +140,28 @@ def test_local_disk_is_refused_on_a_cluster(spark, tmp_path):
         require_shared(_ClusterView(spark), f"file:{tmp_path}", "the checkpoint folder")
     with pytest.raises(ValueError, match="shared storage"):
         require_shared(_ClusterView(spark), str(tmp_path), "the warehouse location")
+
+
+def test_load_log_records_every_table_write_and_failures(spark, tmp_path, data_dir):
+    source_dir = f"{data_dir}/sf0.001"
+    params = wh.LoadParams(source_dir, dt.date(2024, 1, 1), dt.datetime(2024, 1, 1))
+    store = TableStore(spark, str(tmp_path / "logged"))
+    for _ in range(2):
+        wh.record_audit(spark, store, wh.warehouse_refresh(spark, store, params))
+    log = store.read_log("audit", "load_audit", wh.LOG_SCHEMA).collect()
+    assert len(log) == 30 and all(r["status"] == "ok" and r["error"] is None for r in log)
+    assert all(r["seconds"] >= 0 and r["logged_at"] is not None for r in log)
+    for r in log:
+        assert r["rows"] == store.read(r["layer"], r["table_name"]).count(), (r["layer"], r["table_name"])
+
+    partial = tmp_path / "partial"
+    partial.mkdir()
+    for name in ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101"]:
+        shutil.copy(f"{source_dir}/{name}.parquet", partial / f"{name}.parquet")
+    broken = TableStore(spark, str(tmp_path / "broken"))
+    rows = wh.warehouse_refresh(spark, broken, wh.LoadParams(str(partial), params.as_of, params.loaded_at))
+    wh.record_audit(spark, broken, rows)
+    assert [r.layer for r in rows] == ["bronze"] * 6
+    failed = [r for r in broken.read_log("audit", "load_audit", wh.LOG_SCHEMA).collect() if r["status"] == "failed"]
+    assert [r["table_name"] for r in failed] == ["erp_px_cat_g1v2"] and failed[0]["error"]
+    assert broken.latest("silver", "crm_cust_info") is None
