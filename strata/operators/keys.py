@@ -13,6 +13,7 @@ from strata.session import materialize
 _PID = "__sk_partition"
 _IDX = "__sk_index"
 _OFFSET = "__sk_offset"
+_SALT = "__sk_salt"
 
 
 def with_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str], num_partitions: int | None = None) -> DataFrame:
@@ -22,12 +23,19 @@ def with_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str], num_pa
     sort key and sorted within each partition; each row records its partition and position there, and the
     result is materialized so those positions are fixed. A running total of the partition sizes (one row
     per partition, broadcast) then turns positions into global numbers.
+
+    Rows equal on the whole sort key are interchangeable, so the last sort column is the partition the row
+    comes from: a large group of them (say, copies holding a third of all rows, spread over the input) is
+    split over several range partitions instead of one, while rows that differ on the sort key keep their
+    order. The input partition is fixed for every row, so a retried task after a lost executor sends each
+    row where the first attempt did.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(c).asc_nulls_first() for c in order_by]
+    sort_cols = [F.col(c).asc_nulls_first() for c in order_by] + [F.col(_SALT)]
     pid = F.spark_partition_id().cast("bigint")
-    positioned = (df.repartitionByRange(n, *sort_cols)
+    positioned = (df.withColumn(_SALT, F.spark_partition_id())
+                  .repartitionByRange(n, *sort_cols)
                   .sortWithinPartitions(*sort_cols)
                   .withColumns({_PID: pid,
                                 _IDX: F.monotonically_increasing_id() - F.shiftleft(pid, 33)}))

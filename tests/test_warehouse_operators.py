@@ -105,3 +105,13 @@ def test_first_per_key_on_a_hot_key(spark):
         if k not in best or (-v, i) < (-best[k][1], best[k][2]):
             best[k] = (k, v, i)
     assert got == sorted(best.values())
+
+
+def test_surrogate_keys_over_a_large_group_of_copies(spark):
+    rows = [("copy", 1)] * 120 + [(chr(97 + i % 26), i) for i in range(240)]
+    df = spark.createDataFrame(rows, "grp string, id int").repartition(6)
+    keyed = with_surrogate_key(df, "k", ["grp", "id"], num_partitions=4).collect()
+    expected = sorted(rows)
+    assert sorted(r["k"] for r in keyed) == list(range(1, len(rows) + 1))
+    by_key = {r["k"]: (r["grp"], r["id"]) for r in keyed}
+    assert [by_key[k] for k in range(1, len(rows) + 1)] == expected
