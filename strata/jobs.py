@@ -18,7 +18,7 @@ from strata.plans import warehouse as wh
 from strata.plans.model import (DEFAULT_AS_OF, DEFAULT_LOADED_AT, employees_from_sources, silver_from_sources,
                                 star_from_sources)
 from strata.session import require_shared
-from strata.sources.readers import read_csv_source, read_named_source, read_sources, source_path
+from strata.sources.readers import read_csv_source, read_named_source, read_sources
 from strata.sources.schemas import ALL_SOURCES
 from strata.sources.store import TableStore
 
@@ -407,7 +407,7 @@ def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales extract read from ``source_dir/crm_sales_details.csv`` (header skipped, bound by position)."""
-    return read_csv_source(spark, source_path(source_dir, "crm_sales_details"), ALL_SOURCES["crm_sales_details"])
+    return read_csv_source(spark, f"{source_dir.rstrip('/')}/crm_sales_details.csv", ALL_SOURCES["crm_sales_details"])
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
