@@ -391,6 +391,11 @@ def decomposition_tree(spark: SparkSession, source_dir: str) -> DataFrame:
     return hr.decomposition_tree(_employees(spark, source_dir))
 
 
+def decomposition_tree_fixed_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The drill-down down department, job role, then overtime, following the highest-rate member."""
+    return hr.decomposition_tree(_employees(spark, source_dir), fixed_order=True)
+
+
 def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return hr.segment_profile(_employees(spark, source_dir))
 

@@ -181,11 +181,13 @@ def top_segments(df: DataFrame, target: Column, categorical: Sequence[str], nume
             .limit(n).select("segment", "rows", "share", "rate", "gap"))
 
 
-def decompose(df: DataFrame, target: Column, dims: Sequence[str], depth: int = 3, min_rows: int = 30) -> DataFrame:
+def decompose(df: DataFrame, target: Column, dims: Sequence[str], depth: int = 3, min_rows: int = 30,
+              fixed_order: bool = False) -> DataFrame:
     """Drill the outcome rate down ``dims``, following the highest-rate member at each level.
 
     Level 1 splits all rows by every dimension; each later level splits the group chosen so far by every
-    dimension not used yet. Per level, one aggregation gives rows and the rate (``measure``) for every
+    dimension not used yet. With ``fixed_order`` the levels instead split by the dimensions in the order
+    given, one per level, still following the highest-rate member. Per level, one aggregation gives rows and the rate (``measure``) for every
     (dimension, value); ``small`` marks groups under ``min_rows``. The chosen row is the highest measure
     among groups that are not small, ties by dimension then value ascending (NULL first); when none
     qualifies the drill stops. Values are text and NULL is a member. Each level is one job over the
@@ -197,6 +199,8 @@ def decompose(df: DataFrame, target: Column, dims: Sequence[str], depth: int = 3
     levels = []
     for level in range(1, depth + 1):
         remaining = [d for d in dims if d not in path]
+        if fixed_order:
+            remaining = remaining[:1]
         if not remaining:
             break
         cond = F.lit(True)

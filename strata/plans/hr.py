@@ -138,8 +138,10 @@ def top_segments(employees: DataFrame, min_rows: int = DEFAULT_MIN_ROWS, n: int
     return drivers.top_segments(employees, leaver(), INFLUENCER_CATEGORICAL, INFLUENCER_NUMERIC, min_rows, n)
 
 
-def decomposition_tree(employees: DataFrame, dims=None, depth: int = 3, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
-    return drivers.decompose(employees, leaver(), dims or DECOMPOSITION_DIMENSIONS, depth, min_rows)
+def decomposition_tree(employees: DataFrame, dims=None, depth: int = 3, min_rows: int = DEFAULT_MIN_ROWS,
+                       fixed_order: bool = False) -> DataFrame:
+    """The attrition drill-down: greedy over ``dims`` by default, or down ``dims`` in the given order."""
+    return drivers.decompose(employees, leaver(), dims or DECOMPOSITION_DIMENSIONS, depth, min_rows, fixed_order)
 
 
 def segment_profile(employees: DataFrame, segment: Mapping[str, object] | None = None) -> DataFrame:
@@ -294,17 +296,21 @@ SELECT segment, rows, rows / overall.n AS share, rate, rate - overall.pos / over
 FROM seg, overall ORDER BY rate DESC, rows DESC, segment ASC LIMIT 10"""
 
 
-def _decomposition_sql(dims: list[str], depth: int, min_rows: int) -> str:
+def _decomposition_sql(dims: list[str], depth: int, min_rows: int, fixed_order: bool = False) -> str:
     long = "\nUNION ALL ".join(
         f"SELECT emp_id, '{d}' AS dimension, CAST({d} AS VARCHAR) AS value, "
         f"(attrition IS NOT DISTINCT FROM 'Yes')::INTEGER AS y FROM employees" for d in dims)
     parts = [f"{EMPLOYEES_CTE},\nlong AS ({long})"]
     used = []
+    depth = min(depth, len(dims)) if fixed_order else depth
     for level in range(1, depth + 1):
         where = []
         if level > 1:
             where.append(f"emp_id IN (SELECT emp_id FROM g{level - 1})")
-            where.append("dimension NOT IN (" + " UNION ALL ".join(f"SELECT dimension FROM c{u}" for u in used) + ")")
+            if not fixed_order:
+                where.append("dimension NOT IN (" + " UNION ALL ".join(f"SELECT dimension FROM c{u}" for u in used) + ")")
+        if fixed_order:
+            where.append(f"dimension = '{dims[level - 1]}'")
         clause = ("WHERE " + " AND ".join(where)) if where else ""
         parts.append(
             f"l{level} AS (SELECT {level} AS level, dimension, value, count(*) AS rows, "
@@ -325,6 +331,7 @@ def _decomposition_sql(dims: list[str], depth: int, min_rows: int) -> str:
 
 
 DECOMPOSITION_TREE_SQL = _decomposition_sql(DECOMPOSITION_DIMENSIONS, 3, DEFAULT_MIN_ROWS)
+DECOMPOSITION_TREE_FIXED_ORDER_SQL = _decomposition_sql(DECOMPOSITION_DIMENSIONS, 3, DEFAULT_MIN_ROWS, fixed_order=True)
 
 SEGMENT_PROFILE_SQL = f"""{EMPLOYEES_CTE},
 long AS ({_long_sql(PROFILE_FEATURES,

@@ -206,3 +206,27 @@ def test_influence_model_ranks_held_out_rows(spark, people):
              for r in fit_influence_model(people, _target(), ["dept", "ot"], ["level", "years"]).terms().collect()}
     assert terms[("ot", "= Yes")] > terms[("ot", "= No")]
     assert terms[("years", "per unit")] < 0
+
+
+def test_decomposition_in_a_fixed_order_splits_one_given_dimension_per_level(spark, people):
+    rows = _rows()
+    idx = {"dept": 1, "level": 2, "ot": 4}
+    order = ["level", "dept", "ot"]
+    scope, want = rows, []
+    for level, d in enumerate(order, start=1):
+        cands = []
+        for v in {r[idx[d]] for r in scope}:
+            members = [r for r in scope if r[idx[d]] == v]
+            cands.append((d, None if v is None else str(v), len(members), sum(m[5] for m in members) / len(members),
+                          members))
+        eligible = [c for c in cands if c[2] >= 40]
+        winner = min(eligible, key=lambda c: (-c[3], (c[1] is not None, c[1] or ""))) if eligible else None
+        want += [(level, c[0], c[1], c[2], c[3], c is winner, c[2] < 40) for c in cands]
+        if winner is None:
+            break
+        scope = winner[4]
+    got = {(r.level, r.dimension, r.value): (r.rows, r.measure, r.chosen, r.small)
+           for r in drivers.decompose(people, _target(), order, depth=3, min_rows=40, fixed_order=True).collect()}
+    assert got.keys() == {w[:3] for w in want}
+    for w in want:
+        assert got[w[:3]] == (w[3], pytest.approx(w[4]), w[5], w[6])
