@@ -367,6 +367,11 @@ def hr_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return hr.hr_kpis(_employees(spark, source_dir))
 
 
+def hr_kpis_filtered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The headline measures of the Sales department only, as a report filter would show them."""
+    return hr.hr_kpis(_employees(spark, source_dir), where={"department": "Sales"})
+
+
 def rate_by_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
     return hr.rate_by_age_group(_employees(spark, source_dir))
 
@@ -375,6 +380,11 @@ def measures_by_selector(spark: SparkSession, source_dir: str) -> DataFrame:
     return hr.measures_by_selector(_employees(spark, source_dir))
 
 
+def measures_by_selector_single(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The selector breakdown with job level selected: one row per job level."""
+    return hr.measures_by_selector(_employees(spark, source_dir), selected="job_level")
+
+
 def level_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return hr.level_anomalies(_employees(spark, source_dir))
 

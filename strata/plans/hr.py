@@ -197,6 +197,9 @@ SELECT count(*) AS headcount, {_rate_sql("attrition = 'Yes'")} AS attrition_rate
        avg(monthly_income::DOUBLE) AS avg_monthly_income, avg(job_satisfaction::DOUBLE) AS avg_job_satisfaction
 FROM employees"""
 
+# The headline measures of the Sales department only; a NULL department never matches the filter.
+HR_KPIS_FILTERED_SQL = HR_KPIS_SQL + "\nWHERE department = 'Sales'"
+
 RATE_BY_AGE_GROUP_SQL = f"""{EMPLOYEES_CTE}
 SELECT age_group, count(*) AS employees, count(*) FILTER (WHERE attrition = 'Yes') AS leavers,
        {_rate_sql("attrition = 'Yes'")} AS attrition_rate
@@ -208,6 +211,12 @@ SELECT dimension, value, count(*) AS employees, {_rate_sql("attrition = 'Yes'")}
        avg(monthly_income::DOUBLE) AS avg_monthly_income
 FROM long GROUP BY dimension, value"""
 
+MEASURES_BY_SELECTOR_SINGLE_SQL = f"""{EMPLOYEES_CTE},
+long AS ({_long_sql(["job_level"], "attrition, monthly_income", "dimension")})
+SELECT dimension, value, count(*) AS employees, {_rate_sql("attrition = 'Yes'")} AS attrition_rate,
+       avg(monthly_income::DOUBLE) AS avg_monthly_income
+FROM long GROUP BY dimension, value"""
+
 LEVEL_ANOMALIES_SQL = f"""{EMPLOYEES_CTE},
 per_level AS (
   SELECT job_level, count(*) AS employees, {_rate_sql("attrition = 'Yes'")} AS attrition_rate,
