@@ -393,6 +393,11 @@ def key_influencers(spark: SparkSession, source_dir: str) -> DataFrame:
     return hr.key_influencers(_employees(spark, source_dir))
 
 
+def key_influencers_min_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key influencers under the stricter qualification: at least 100 employees inside and outside."""
+    return hr.key_influencers(_employees(spark, source_dir), min_rows=hr.STRICT_MIN_ROWS)
+
+
 def top_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return hr.top_segments(_employees(spark, source_dir))
 

@@ -49,6 +49,8 @@ DECOMPOSITION_DIMENSIONS = ["department", "job_role", "over_time", "job_level",
 PROFILE_FEATURES = ["department", "job_role", "marital_status", "age_group", "business_travel", "education_field"]
 DEFAULT_SEGMENT = {"over_time": "Yes", "job_level": 1}
 DEFAULT_MIN_ROWS = 30
+# A stricter qualification: a condition must hold, and fail, for at least this many employees.
+STRICT_MIN_ROWS = 100
 # Means shown along the job level, in display order.
 LEVEL_MEANS = {"avg_work_life_balance": "work_life_balance",
                "avg_years_since_last_promotion": "years_since_last_promotion",
@@ -276,13 +278,18 @@ num_best AS (
     FROM num_scored) WHERE rn = 1)"""
 
 
-KEY_INFLUENCERS_SQL = f"""{_influencer_ctes(DEFAULT_MIN_ROWS)}
+def _key_influencers_sql(min_rows: int) -> str:
+    return f"""{_influencer_ctes(min_rows)}
 SELECT feature, condition, rows, rate, rest_rate, CASE WHEN rest_rate <> 0 THEN rate / rest_rate END AS lift
 FROM cat_scored
 UNION ALL
 SELECT feature, direction || ' ' || CAST(CAST(t AS BIGINT) AS VARCHAR), rows, rate, rest_rate, lift FROM num_best"""
 
 
+KEY_INFLUENCERS_SQL = _key_influencers_sql(DEFAULT_MIN_ROWS)
+KEY_INFLUENCERS_MIN_ROWS_SQL = _key_influencers_sql(STRICT_MIN_ROWS)
+
+
 def _segment_conditions_sql() -> str:
     cats = [f"SELECT emp_id, '{f}' AS feature, '{f} = ' || CAST({f} AS VARCHAR) AS label, y FROM flagged "
             f"WHERE {f} IS NOT NULL" for f in INFLUENCER_CATEGORICAL]
