@@ -11,6 +11,7 @@ import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators.profile import columns_profile
 from strata.plans import checks, explore, hr, reports, steps
@@ -18,7 +19,7 @@ from strata.plans import warehouse as wh
 from strata.plans.model import (DEFAULT_AS_OF, DEFAULT_LOADED_AT, employees_from_sources, silver_from_sources,
                                 star_from_sources)
 from strata.session import require_shared
-from strata.sources.readers import read_csv_source, read_named_source, read_sources
+from strata.sources.readers import read_csv_source, read_named_source, read_sources, source_state
 from strata.sources.schemas import ALL_SOURCES
 from strata.sources.store import TableStore
 
@@ -189,6 +190,11 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.customer_segments(_star(spark, source_dir))
 
 
+def customer_segments_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer segments with stricter limits: two years of history and 20,000 spent."""
+    return explore.customer_segments(_star(spark, source_dir), min_months=24, vip_spend=20_000)
+
+
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.category_share(_star(spark, source_dir))
 
@@ -205,6 +211,12 @@ def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return df
 
 
+def report_customers_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer report as of the last order date, so that ages and recency fit historical sales."""
+    last = silver_from_sources(spark, source_dir)["silver_sales"].agg(F.max("sls_order_dt")).first()[0] or DEFAULT_AS_OF
+    return reports.report_customers(star_from_sources(spark, source_dir, last, DEFAULT_LOADED_AT), last)
+
+
 def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
     df = reports.report_products(_star(spark, source_dir), DEFAULT_AS_OF)
     df.createOrReplaceTempView("report_products")
@@ -415,6 +427,11 @@ def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return hr.segment_profile(_employees(spark, source_dir))
 
 
+def segment_profile_other(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How attributes are spread among sales representatives on overtime and in the whole population."""
+    return hr.segment_profile(_employees(spark, source_dir), hr.SALES_OVERTIME_SEGMENT)
+
+
 def attrition_influence_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return hr.attrition_influence_model(_employees(spark, source_dir))
 
@@ -434,8 +451,9 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the bronze sales table twice with the extract and return what readers see: the same rows."""
     store, params = _store(spark, source_dir), _params(source_dir)
     sales = _raw(spark, source_dir, "crm_sales_details")
+    current = params.fingerprint("bronze", "crm_sales_details", source_state(spark, source_dir, "crm_sales_details"))
     for _ in range(2):
-        store.write(sales, "bronze", "crm_sales_details", params.fingerprint("bronze", "crm_sales_details"))
+        store.write(sales, "bronze", "crm_sales_details", current)
     return store.read("bronze", "crm_sales_details")
 
 

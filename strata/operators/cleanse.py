@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.dates import date_lit, parse_yyyymmdd, timestamp_ntz_lit
 from strata.functions.numbers import int_div
 from strata.functions.text import decode, remove_all, strip_prefix, substring_from, trim_spaces
-from strata.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from strata.operators.keys import with_surrogate_key
 
 
@@ -55,20 +54,13 @@ def conform_key(df: DataFrame, col: str, prefix: str | None = None, remove: str
     return _replace(df, {col: expr})
 
 
-def close_versions(df: DataFrame, keys: Sequence[str], start: str, end: str, tie_breakers: Sequence[str] = (),
-                   max_window_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def close_versions(df: DataFrame, keys: Sequence[str], start: str, end: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Set ``end`` to one day before the next version's ``start`` within ``keys``; NULL for the last version.
 
-    Versions are ordered by ``start`` then ``tie_breakers`` (ascending, NULLs first). When the table is
-    proven to hold at most ``max_window_rows`` rows, a window per key takes the next start. Otherwise one key
-    could hold a large share of the rows and its window would run in one task, so every row gets its dense
-    position in (keys, start, tie-breakers) order, numbered in parallel, and the next version is the row at
-    the following position with the same key: a join on a unique position, whatever the key sizes.
+    Versions are ordered by ``start`` then ``tie_breakers`` (ascending, NULLs first). Every row gets its dense
+    position in (keys, start, tie-breakers) order, numbered in parallel, and the next version is the row at the following
+    position with the same key: a join on a unique position, so a key that holds most rows does not meet in one task.
     """
-    if fits_broadcast(df, max_window_rows):
-        w = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first(),
-                                              *[F.col(c).asc_nulls_first() for c in tie_breakers])
-        return _replace(df, {end: F.date_sub(F.lead(F.col(start).cast("date")).over(w), 1)})
     positioned = with_surrogate_key(df, "__version_pos", [*keys, start, *tie_breakers])
     following = positioned.select((F.col("__version_pos") - 1).alias("__prior_pos"),
                                   *[F.col(k).alias(f"__next_{k}") for k in keys],

@@ -1,26 +1,14 @@
-"""Joins whose broadcast side is checked for size before it is broadcast."""
+"""Joins of a large table to a lookup."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is broadcast; beyond it the join shuffles both sides.
-DEFAULT_BROADCAST_ROWS = 200_000
 
+def lookup_join(left: DataFrame, right: DataFrame, on: Column | str | list, how: str = "left") -> DataFrame:
+    """Join ``left`` to a lookup ``right`` and leave the strategy to Spark.
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` rows to decide."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(left: DataFrame, right: DataFrame, on: Column | str | list, how: str = "left",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``left`` to a lookup ``right``: broadcast when ``right`` is proven small, else a shuffle join.
-
-    A broadcast join never shuffles ``left``, so a hot key on the left (one product on a tenth of all
-    lines) costs nothing extra. A shuffle join is left to adaptive execution, which splits skewed
-    partitions of the left side.
+    Adaptive execution measures ``right`` while the query runs: it broadcasts a small one, which leaves ``left`` where it
+    is, and otherwise shuffles both and splits the partitions of hot keys.
     """
-    side = F.broadcast(right) if fits_broadcast(right, max_broadcast_rows) else right
-    return left.join(side, on, how)
+    return left.join(right, on, how)

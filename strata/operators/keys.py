@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import fits_broadcast, lookup_join
 from strata.session import materialize
 
 _PID = "__sk_partition"
@@ -56,16 +55,9 @@ def extract_dimension(df: DataFrame, col: str, key_name: str) -> tuple[DataFrame
     (binary) order, the same as a dense rank. It is joined back to ``df``, so every row gains ``key_name``;
     a NULL value gets a NULL key. Returns (dimension, keyed rows).
 
-    When the distinct values are proven to fit the broadcast bound, one window numbers them directly (its
-    single task holds at most that many rows) and the dimension is broadcast; otherwise they are numbered
-    in parallel and joined back by a shuffle.
+    The values are numbered in parallel, so their number may grow with the data.
     """
     values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    on = F.col(col) == F.col("__dim_value")
-    if fits_broadcast(values):
-        dim = values.select(F.row_number().over(Window.orderBy(F.col(col).asc())).cast("bigint").alias(key_name), col)
-        keyed = df.join(F.broadcast(dim.withColumnRenamed(col, "__dim_value")), on, "left")
-    else:
-        dim = with_surrogate_key(values, key_name, [col]).select(key_name, col)
-        keyed = lookup_join(df, dim.withColumnRenamed(col, "__dim_value"), on, "left")
+    dim = with_surrogate_key(values, key_name, [col]).select(key_name, col)
+    keyed = df.join(dim.withColumnRenamed(col, "__dim_value"), F.col(col) == F.col("__dim_value"), "left")
     return dim, keyed.drop("__dim_value")

@@ -35,6 +35,13 @@ def _sales_with_products(star: Star, product_cols: list[str]) -> DataFrame:
     return lookup_join(star.sales, prod, F.col("product_key") == F.col("_pk"), "left")
 
 
+def _revenue_with_products(star: Star, product_cols: list[str]) -> DataFrame:
+    """Revenue per product key with product attributes: lines are summed before the join, so few rows reach it."""
+    revenue = star.sales.groupBy("product_key").agg(_long_sum("sales_amount").alias("sales_amount"))
+    prod = star.products.select(F.col("product_key").alias("_pk"), *product_cols)
+    return revenue.join(prod, F.col("product_key") == F.col("_pk"), "left")
+
+
 def _per_customer(star: Star, measures: dict) -> DataFrame:
     """Fact aggregated per customer key (NULL key is one group), then joined to customer names."""
     agg = star.sales.groupBy("customer_key").agg(*[m.alias(n) for n, m in measures.items()])
@@ -122,7 +129,7 @@ def avg_cost_by_category(star: Star) -> DataFrame:
 
 
 def revenue_by_category(star: Star) -> DataFrame:
-    return breakdown(_sales_with_products(star, ["category"]), ["category"],
+    return breakdown(_revenue_with_products(star, ["category"]), ["category"],
                      {"total_revenue": _long_sum("sales_amount")}, by_measure_desc("total_revenue", ["category"]))
 
 
@@ -143,7 +150,7 @@ def items_by_country(star: Star) -> DataFrame:
 # -- ranking -------------------------------------------------------------------------------------
 
 def revenue_by_product_name(star: Star) -> DataFrame:
-    return breakdown(_sales_with_products(star, ["product_name"]), ["product_name"],
+    return breakdown(_revenue_with_products(star, ["product_name"]), ["product_name"],
                      {"total_revenue": _long_sum("sales_amount")})
 
 
@@ -161,7 +168,7 @@ def ranked_products(star: Star, n: int = 5) -> DataFrame:
 
 
 def ranked_products_by_category(star: Star, n: int = 5) -> DataFrame:
-    revenue = breakdown(_sales_with_products(star, ["category", "product_name"]), ["category", "product_name"],
+    revenue = breakdown(_revenue_with_products(star, ["category", "product_name"]), ["category", "product_name"],
                         {"total_revenue": _long_sum("sales_amount")})
     return rank_at_most(revenue, "total_revenue", n, "rank_products", within=["category"]) \
         .orderBy(_asc("category"), "rank_products", _asc("product_name"))
@@ -267,7 +274,7 @@ def customer_segments(star: Star, min_months: int = 12, vip_spend: int = 5000) -
 
 
 def category_share(star: Star) -> DataFrame:
-    per_category = breakdown(_sales_with_products(star, ["category"]), ["category"],
+    per_category = breakdown(_revenue_with_products(star, ["category"]), ["category"],
                              {"total_sales": _long_sum("sales_amount")})
     out = with_share_of_total(per_category, "total_sales", "overall_sales")
     return out.withColumn("percentage_of_total", rounded_percentage("total_sales", "overall_sales")) \

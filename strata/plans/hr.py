@@ -48,6 +48,8 @@ SELECTOR_DIMENSIONS = ["department", "job_role", "job_level"]
 DECOMPOSITION_DIMENSIONS = ["department", "job_role", "over_time", "job_level", "marital_status"]
 PROFILE_FEATURES = ["department", "job_role", "marital_status", "age_group", "business_travel", "education_field"]
 DEFAULT_SEGMENT = {"over_time": "Yes", "job_level": 1}
+# Sales representatives who work overtime.
+SALES_OVERTIME_SEGMENT = {"department": "Sales", "job_role": "Sales Representative", "over_time": "Yes"}
 DEFAULT_MIN_ROWS = 30
 # A stricter qualification: a condition must hold, and fail, for at least this many employees.
 STRICT_MIN_ROWS = 100
@@ -65,6 +67,7 @@ class PreparedEmployees:
     employees: DataFrame
     departments: DataFrame
     job_roles: DataFrame
+    complete: DataFrame  # the employee rows with constant columns kept, for analyses that need them
     dropped_columns: list[str] = field(default_factory=list)
     raw: DataFrame | None = None
     unique_rows: DataFrame | None = None
@@ -94,12 +97,12 @@ def prepare_employees(raw: DataFrame) -> PreparedEmployees:
     """
     unique = distinct_rows(raw)
     kept = materialize(first_per_key(unique, ["emp_id"], keep_order(raw.columns)))
-    kept, dropped = drop_constant_columns(kept)
+    _, dropped = drop_constant_columns(kept)
     slabbed = with_ordinal(kept, "salary_slab", SALARY_SLABS, "salary_slab_key")
     departments, keyed = extract_dimension(slabbed, "department", "department_key")
     job_roles, keyed = extract_dimension(keyed, "job_role", "job_role_key")
-    columns = [c for c in raw.columns if c not in dropped] + ["salary_slab_key", "department_key", "job_role_key"]
-    return PreparedEmployees(keyed.select(*columns), departments, job_roles, dropped, raw, unique)
+    complete = keyed.select(*raw.columns, "salary_slab_key", "department_key", "job_role_key")
+    return PreparedEmployees(complete.drop(*dropped), departments, job_roles, complete, dropped, raw, unique)
 
 
 # -- measures ----------------------------------------------------------------------------------------
@@ -147,7 +150,7 @@ def decomposition_tree(employees: DataFrame, dims=None, depth: int = 3, min_rows
 
 
 def segment_profile(employees: DataFrame, segment: Mapping[str, object] | None = None) -> DataFrame:
-    return drivers.segment_profile(employees, segment or DEFAULT_SEGMENT, PROFILE_FEATURES)
+    return drivers.segment_profile(employees, DEFAULT_SEGMENT if segment is None else segment, PROFILE_FEATURES)
 
 
 def attrition_influence_model(employees: DataFrame, reg_param: float = 0.01) -> DataFrame:

@@ -18,7 +18,7 @@ from strata.plans.gold import Star, dim_customers, dim_products, fact_sales
 from strata.plans.hr import prepare_employees
 from strata.plans.silver import clean_all
 from strata.session import materialize
-from strata.sources.readers import read_named_source, read_sources
+from strata.sources.readers import read_named_source, read_sources, source_state
 from strata.sources.schemas import WAREHOUSE_SOURCES
 
 # Reference date for ages, recency and "future" birthdates, and the load stamp, used when a job is not
@@ -44,8 +44,9 @@ def silver_from_sources(spark: SparkSession, source_dir: str, as_of: dt.date = D
 
 def star_from_sources(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                       loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> Star:
-    """The gold star of ``source_dir``, built and checkpointed once per session and parameters."""
-    key = (spark.sparkContext.applicationId, source_dir, as_of, loaded_at)
+    """The gold star of ``source_dir``, built and saved once per session, parameters and state of the extracts."""
+    state = tuple(source_state(spark, source_dir, name) for name in WAREHOUSE_SOURCES)
+    key = (spark.sparkContext.applicationId, source_dir, as_of, loaded_at, state)
     with _lock:
         star = _stars.get(key)
         if star is None:
@@ -60,11 +61,11 @@ def star_from_sources(spark: SparkSession, source_dir: str, as_of: dt.date = DEF
 
 
 def employees_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The prepared employee rows of ``source_dir``, prepared and checkpointed once per session."""
-    key = (spark.sparkContext.applicationId, source_dir)
+    """The prepared employee rows of ``source_dir`` with all columns, saved once per session and state of the extract."""
+    key = (spark.sparkContext.applicationId, source_dir, source_state(spark, source_dir, "hr_employees"))
     with _lock:
         employees = _employees.get(key)
         if employees is None:
-            employees = materialize(prepare_employees(read_named_source(spark, source_dir, "hr_employees")).employees)
+            employees = materialize(prepare_employees(read_named_source(spark, source_dir, "hr_employees")).complete)
             _employees[key] = employees
     return employees

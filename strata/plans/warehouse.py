@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from strata.plans import checks
 from strata.plans.gold import FACT_COLUMNS, Star, dim_customers, dim_products, fact_sales
 from strata.plans.reports import report_customers, report_products
 from strata.plans.silver import SILVER_TABLES, clean_all
-from strata.sources.readers import read_named_source
+from strata.sources.readers import LazyFrames, read_named_source, source_state
 from strata.sources.schemas import WAREHOUSE_SOURCES
 from strata.sources.store import TableStore
 
@@ -53,8 +54,9 @@ class LoadParams:
     as_of: dt.date
     loaded_at: dt.datetime
 
-    def fingerprint(self, layer: str, table: str) -> str:
-        text = f"{__version__}|{layer}|{table}|{self.source_dir}|{self.as_of}|{self.loaded_at}"
+    def fingerprint(self, layer: str, table: str, inputs: str = "") -> str:
+        """Names the table built from ``inputs``: the state of its source files or the versions of its upstream tables."""
+        text = f"{__version__}|{layer}|{table}|{self.source_dir}|{self.as_of}|{self.loaded_at}|{inputs}"
         return hashlib.sha256(text.encode()).hexdigest()[:32]
 
 
@@ -69,48 +71,63 @@ class AuditRow:
 
 
 def _save(store: TableStore, df_factory, layer: str, table: str, params: LoadParams, resume: bool,
-          partition_by: list[str] | None = None) -> AuditRow:
+          inputs: Callable[[], str] = str) -> AuditRow:
     """Write one table (or skip it when resuming and already current) and audit the attempt."""
     start = time.monotonic()
-    fingerprint = params.fingerprint(layer, table)
     try:
+        fingerprint = params.fingerprint(layer, table, inputs())
         if resume:
             current = store.latest(layer, table)
             if current is not None and current.fingerprint == fingerprint:
                 store.register(layer, table, current)
                 return AuditRow(layer, table, current.rows, time.monotonic() - start, "ok")
-        commit = store.write(df_factory(), layer, table, fingerprint, partition_by)
+        commit = store.write(df_factory(), layer, table, fingerprint)
         return AuditRow(layer, table, commit.rows, time.monotonic() - start, "ok")
     except Exception as exc:  # audited and reported; the caller decides whether to go on
-        return AuditRow(layer, table, None, time.monotonic() - start, "failed", f"{type(exc).__name__}: {exc}"[:2000])
+        return AuditRow(layer, table, None, time.monotonic() - start, "failed", f"{type(exc).__name__}: {exc}")
 
 
 def load_bronze(spark: SparkSession, store: TableStore, params: LoadParams, resume: bool = False) -> list[AuditRow]:
     """Create the layers and land each source as an untouched typed copy."""
     store.ensure_layers()
-    return [_save(store, lambda n=name: read_named_source(spark, params.source_dir, n), "bronze", name, params, resume)
-            for name in WAREHOUSE_SOURCES]
+    return [_save(store, lambda n=name: read_named_source(spark, params.source_dir, n), "bronze", name, params, resume,
+                  inputs=lambda n=name: source_state(spark, params.source_dir, n)) for name in WAREHOUSE_SOURCES]
 
 
-def read_layer(store: TableStore, layer: str, names) -> dict[str, DataFrame]:
-    return {name: store.read(layer, name) for name in names}
+def read_layer(store: TableStore, layer: str, names) -> LazyFrames:
+    """The current tables of a layer, each read when first used, so a missing one fails only where it is needed."""
+    return LazyFrames({name: (lambda n=name: store.read(layer, n)) for name in names})
+
+
+def _current_bronze(spark: SparkSession, store: TableStore, params: LoadParams, source: str) -> str:
+    """The version of a bronze table; fails if it does not hold the extract as it is now, as after a failed reload."""
+    commit = store.latest("bronze", source)
+    expected = params.fingerprint("bronze", source, source_state(spark, params.source_dir, source))
+    if commit is None or commit.fingerprint != expected:
+        raise RuntimeError(f"bronze.{source} does not hold the current extract")
+    return commit.version
+
+
+def _versions(store: TableStore, layer: str, names) -> str:
+    return "|".join(f"{name}={store.latest(layer, name).version}" for name in names if store.latest(layer, name))
 
 
 def load_silver(spark: SparkSession, store: TableStore, params: LoadParams, resume: bool = False) -> list[AuditRow]:
     """Clean the current bronze tables into silver tables named like their sources."""
     bronze = read_layer(store, "bronze", WAREHOUSE_SOURCES)
     silver = clean_all(bronze, params.as_of, params.loaded_at)
-    return [_save(store, lambda n=silver_name: silver[n], "silver", source, params, resume)
+    return [_save(store, lambda n=silver_name: silver[n], "silver", source, params, resume,
+                  inputs=lambda s=source: _current_bronze(spark, store, params, s))
             for silver_name, (source, _cleaner, _as_of) in SILVER_TABLES.items()]
 
 
-def current_silver(store: TableStore) -> dict[str, DataFrame]:
-    """The current silver tables, keyed by their cleaner names (silver_customers, ...)."""
-    return {silver_name: store.read("silver", source) for silver_name, (source, _c, _a) in SILVER_TABLES.items()}
+def current_silver(store: TableStore) -> LazyFrames:
+    """The current silver tables, keyed by their cleaner names (silver_customers, ...), each read when first used."""
+    return LazyFrames({name: (lambda s=source: store.read("silver", s)) for name, (source, _c, _a) in SILVER_TABLES.items()})
 
 
 def current_star(store: TableStore) -> Star:
-    """The current gold star; the fact's partition column is dropped."""
+    """The current gold star."""
     return Star(customers=store.read("gold", "dim_customers"), products=store.read("gold", "dim_products"),
                 sales=store.read("gold", "fact_sales").select(*FACT_COLUMNS))
 
@@ -118,21 +135,27 @@ def current_star(store: TableStore) -> Star:
 def publish_gold(spark: SparkSession, store: TableStore, params: LoadParams, resume: bool = False) -> list[AuditRow]:
     """Save the two dimensions, then the fact keyed against the saved dimensions, and expose the reports.
 
-    The fact is partitioned by order year so that date-bounded queries read only their years.
+    The fact's files are sorted by order date, so date-bounded queries skip most of them by their statistics.
     """
     silver = current_silver(store)
+    sources = [source for source, _cleaner, _as_of in SILVER_TABLES.values()]
+
+    def upstream() -> str:
+        return _versions(store, "silver", sources)
+
     audit = [
         _save(store, lambda: dim_customers(silver["silver_customers"], silver["silver_demographics"],
-                                           silver["silver_locations"]), "gold", "dim_customers", params, resume),
+                                           silver["silver_locations"]), "gold", "dim_customers", params, resume, inputs=upstream),
         _save(store, lambda: dim_products(silver["silver_products"], silver["silver_categories"]),
-              "gold", "dim_products", params, resume),
+              "gold", "dim_products", params, resume, inputs=upstream),
     ]
     if all(a.status == "ok" for a in audit):
         audit.append(_save(
             store,
             lambda: fact_sales(silver["silver_sales"], store.read("gold", "dim_products"),
-                               store.read("gold", "dim_customers")).withColumn("order_year", F.year("order_date")),
-            "gold", "fact_sales", params, resume, partition_by=["order_year"]))
+                               store.read("gold", "dim_customers")).sortWithinPartitions("order_date"),
+            "gold", "fact_sales", params, resume,
+            inputs=lambda: f"{upstream()}|{_versions(store, 'gold', ['dim_customers', 'dim_products'])}"))
         if audit[-1].status == "ok":
             register_reports(store, params.as_of)
     else:

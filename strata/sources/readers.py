@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,28 +46,38 @@ def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
     return bind_by_position(spark.read.parquet(path), schema)
 
 
-def source_path(source_dir: str, name: str) -> str:
-    """Path of extract ``name`` in a folder holding ``name.parquet`` or ``name.csv`` (Parquet when both exist,
-    and on filesystems other than the local one)."""
-    local_dir = _local_path(source_dir)
-    if local_dir is not None and not os.path.exists(os.path.join(local_dir, name + ".parquet")) \
-            and os.path.exists(os.path.join(local_dir, name + ".csv")):
-        return os.path.join(source_dir, name + ".csv")
-    return os.path.join(source_dir, name + ".parquet")
+def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Path of extract ``name`` in a folder holding ``name.parquet`` or ``name.csv`` (Parquet when both exist), on any
+    filesystem Spark can read."""
+    parquet, csv = (f"{source_dir.rstrip('/')}/{name}.{kind}" for kind in ("parquet", "csv"))
+    return csv if not _exists(spark, parquet) and _exists(spark, csv) else parquet
 
 
-def _local_path(path: str) -> str | None:
-    """``path`` on the local filesystem (``file:`` URIs included), or None for other filesystems."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
+def _exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def source_state(spark: SparkSession, source_dir: str, name: str) -> str:
+    """The files of an extract with their sizes and modification times: it changes when the extract is replaced.
+
+    Fails with FileNotFoundError if the extract is missing.
+    """
+    path = source_path(spark, source_dir, name)
+    if not _exists(spark, path):
+        raise FileNotFoundError(f"no extract {path}")
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(where, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return "|".join(sorted(found))
 
 
 def read_named_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read extract ``name`` from ``source_dir`` with the declared schema of that extract."""
-    return read_source(spark, source_path(source_dir, name), ALL_SOURCES[name])
+    return read_source(spark, source_path(spark, source_dir, name), ALL_SOURCES[name])
 
 
 class LazyFrames(Mapping):

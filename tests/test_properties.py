@@ -38,23 +38,20 @@ def test_surrogate_keys_are_one_to_n_in_order_under_any_partitioning(spark, rows
 @given(versions=st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["K1", "K2"])),
                                    st.one_of(st.none(), st.integers(0, 30)),
                                    st.one_of(st.none(), st.integers(0, 5))), max_size=30))
-def test_validity_ranges_by_position_equal_the_window(spark, versions):
+def test_validity_ranges_equal_a_walk_in_order(spark, versions):
     base = dt.datetime(2010, 1, 1)
     rows = [(i, key, None if day is None else base + dt.timedelta(days=day), tie, None)
             for i, (key, day, tie) in enumerate(versions)]
     df = spark.createDataFrame(rows, "id bigint, k string, start timestamp_ntz, t int, finish timestamp_ntz")
 
-    def closed(max_window_rows):
-        out = close_versions(df, ["k"], "start", "finish", ["t", "id"], max_window_rows=max_window_rows)
-        return sorted((tuple(r) for r in out.collect()), key=repr)
-
+    closed = close_versions(df, ["k"], "start", "finish", ["t", "id"]).collect()
     ordered = sorted(rows, key=lambda r: (_null_first(r[1]), r[2] is not None, r[2] or base,
                                           r[3] is not None, r[3] or 0, r[0]))
     expected = []
     for here, after in zip(ordered, ordered[1:] + [None]):
         nxt = after[2] if after is not None and after[1] == here[1] else None
         expected.append(here[:4] + (None if nxt is None else nxt.date() - dt.timedelta(days=1),))
-    assert closed(0) == closed(10_000) == sorted(expected, key=repr)
+    assert sorted((tuple(r) for r in closed), key=repr) == sorted(expected, key=repr)
 
 
 @SPARK_SETTINGS

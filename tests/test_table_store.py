@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import warehouse as wh
 from strata.session import require_shared
+from strata.sources.schemas import WAREHOUSE_SOURCES
 from strata.sources.store import TableStore
 
 
@@ -165,3 +166,26 @@ def test_load_log_records_every_table_write_and_failures(spark, tmp_path, data_d
     failed = [r for r in broken.read_log("audit", "load_audit", wh.LOG_SCHEMA).collect() if r["status"] == "failed"]
     assert [r["table_name"] for r in failed] == ["erp_px_cat_g1v2"] and failed[0]["error"]
     assert broken.latest("silver", "crm_cust_info") is None
+
+
+def test_refresh_notices_a_replaced_extract_and_isolates_a_missing_one(spark, tmp_path, data_dir):
+    extracts = tmp_path / "extracts"
+    extracts.mkdir()
+    for name in WAREHOUSE_SOURCES:
+        shutil.copy(f"{data_dir}/sf0.001/{name}.parquet", extracts / f"{name}.parquet")
+    store = TableStore(spark, str(tmp_path / "changing"))
+    params = wh.LoadParams(str(extracts), dt.date(2024, 1, 1), dt.datetime(2024, 1, 1))
+    wh.load_bronze(spark, store, params, resume=True)
+    before = {r.table_name: r.rows for r in wh.load_silver(spark, store, params, resume=True)}
+    half = spark.read.parquet(str(extracts / "crm_sales_details.parquet")).limit(100).toPandas()
+    half.to_parquet(extracts / "crm_sales_details.parquet")
+    wh.load_bronze(spark, store, params, resume=True)
+    after = {r.table_name: r.rows for r in wh.load_silver(spark, store, params, resume=True)}
+    assert after["crm_sales_details"] == 100 < before["crm_sales_details"]
+    assert after["crm_cust_info"] == before["crm_cust_info"]
+
+    (extracts / "erp_loc_a101.parquet").rename(extracts / "moved")
+    assert [r.status for r in wh.load_bronze(spark, store, params, resume=True)].count("failed") == 1
+    silver = {r.table_name: r for r in wh.load_silver(spark, store, params, resume=True)}
+    assert silver["erp_loc_a101"].status == "failed" and "erp_loc_a101" in silver["erp_loc_a101"].error
+    assert [r.status for r in silver.values()].count("ok") == 5

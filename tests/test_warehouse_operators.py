@@ -1,8 +1,8 @@
 """Warehouse operators on small hand-built rows with a hot key, NULL keys and unmatched keys, against
 brute-force Python.
 
-The hot key holds a third of the rows. The shuffle path of the lookup join is forced (no broadcast by this
-library or by Spark), since at this size both would otherwise broadcast.
+The hot key holds a third of the rows. The shuffle path of the lookup join is forced, since at this size
+Spark would otherwise broadcast.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import joins
 from strata.operators.dedup import first_per_key
 from strata.operators.keys import with_surrogate_key
 from strata.plans.gold import fact_sales
@@ -38,8 +37,7 @@ def _sales_rows(n: int = 300, seed: int = 5):
 
 
 @pytest.fixture()
-def no_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "fits_broadcast", lambda df, max_rows=joins.DEFAULT_BROADCAST_ROWS: False)
+def no_broadcast(spark):
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
     before = {k: spark.conf.get(k, None) for k in keys}
     for k in keys:
@@ -70,6 +68,7 @@ def _fact_rows(df):
 def test_fact_keys_by_broadcast_match_brute_force(spark):
     sales, prod, cust, expected = _fact_case(spark)
     fact = fact_sales(sales, prod, cust)
+    fact.collect()  # the strategy is chosen while the query runs
     assert "BroadcastHashJoin" in fact._jdf.queryExecution().executedPlan().toString()
     assert _fact_rows(fact) == expected
 
