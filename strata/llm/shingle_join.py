@@ -138,13 +138,19 @@ def _links(texts: DataFrame, described: DataFrame, width: int, threshold: int) -
     members = placed.select("class", "n", "label").distinct()
     members = members.join(members.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("blocks")), "label")
     members = materialize(members.withColumn("block", F.xxhash64("label", F.pmod(F.xxhash64("class"), "blocks"))))
-    unions = materialize(_unions(members.select("class", "block").join(sets, "class")))
+    blocks = materialize(members.groupBy("block").agg(F.first("label").alias("of"), F.min("n").alias("least"), F.max("n").alias("most"),
+                                                      F.count(F.lit(1)).alias("held")))
+    several = members.select("class", "block").join(blocks.where("held > 1").select("block"), "block")
+    unions = materialize(_unions(several.join(sets.select("class", "set"), "class")))
 
-    blocks = members.groupBy("block").agg(F.first("label").alias("of"), F.min("n").alias("least"), F.max("n").alias("most"))
     rows = placed.select("token", "class").join(members.select("class", "block"), "class").select("token", "block").distinct()
     near = (placed.join(rows.join(blocks, "block"), "token").where(
-        f"label > of and 100 * most >= {threshold} * n and 100 * n >= {threshold} * least").select("class", "block").distinct())
-    opened = _bounded(near, sets, unions, threshold)
+        f"label > of and 100 * most >= {threshold} * n and 100 * n >= {threshold} * least")
+        .select("class", "n", "block", "held").distinct())
+    near = materialize(near)
+    # A block of one member needs no bound of its own: comparing the pair costs no more.
+    opened = near.where("held = 1").drop("held").unionByName(
+        _bounded(near.where("held > 1").select("class", "block"), sets.select("class", "set"), unions, threshold))
     inside = members.select(F.col("class").alias("b"), "block", F.col("n").alias("nb"))
     pairs = (opened.join(inside, "block").where(f"100 * least(n, nb) >= {threshold} * greatest(n, nb)")
              .select(F.col("class").alias("a"), "b"))
@@ -152,20 +158,40 @@ def _links(texts: DataFrame, described: DataFrame, width: int, threshold: int) -
 
 
 def _sets(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
-    """(class, set) of the given classes; a set is its sorted 32-bit hashes."""
+    """(class, size, parity, set) of the given classes; a set is its sorted 32-bit hashes.
+
+    ``parity`` tells for each of some buckets, half as many as shingles or more, whether it holds an odd number of them. Sets
+    differ in at least as many shingles as in odd buckets, which rules out most pairs at a small part of the sets' size.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in text_slices(batch.column(0)):
                 sets = list(shingle_sets(part, width))
+                short = [(s >> _HALF).astype("<u4") for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_class_of(s) for s in sets], pa.int64()),
-                     pa.array([(s >> _HALF).astype("<u4").tobytes() for s in sets], pa.binary())], names=["class", "set"])
+                    [pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([_parity(s) for s in short], pa.binary()), pa.array([s.tobytes() for s in short], pa.binary())],
+                    names=["class", "size", "parity", "set"])
 
-    packed = map_batches(texts, pack, "class bigint, set binary").dropDuplicates(["class"])
+    packed = map_batches(texts, pack, "class bigint, size bigint, parity binary, set binary").dropDuplicates(["class"])
     return materialize(packed.join(classes, "class", "left_semi"))
 
 
+def _parity(tokens: np.ndarray) -> bytes:
+    buckets = 64
+    while 2 * buckets < len(tokens):
+        buckets *= 2
+    return np.packbits((np.bincount(tokens % buckets, minlength=buckets) & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of the number of shingles in one of two sets only, from their parities."""
+    width = min(len(a), len(b))
+    x, y = (np.bitwise_xor.reduce(np.frombuffer(p, np.uint8).reshape(-1, width)) for p in (a, b))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _unions(sets: DataFrame) -> DataFrame:
     """(block, tokens): the union of the sets of each block, which has about ``BLOCK_MEMBERS`` of them."""
 
@@ -207,6 +233,15 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
                 good.append(100 * both >= threshold * ((len(x) + len(y)) // 4 - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
+    def may_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [(100 + threshold) * _least_difference(x, y) <= (100 - threshold) * n
+                    for x, y, n in zip(*[batch.column(c).to_pylist() for c in ("x", "y", "n")])]
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    light = [sets.select(F.col("class").alias(c), F.col("parity").alias(p), F.col("size").alias(f"n{p}")) for c, p in (("a", "x"), ("b", "y"))]
+    likely = pairs.join(light[0], "a").join(light[1], "b").select("a", "b", "x", "y", (F.col("nx") + F.col("ny")).alias("n"))
+    pairs = materialize(map_batches(likely, may_reach, "a bigint, b bigint"))
     both = (pairs.join(sets.select(F.col("class").alias("a"), F.col("set").alias("x")), "a")
             .join(sets.select(F.col("class").alias("b"), F.col("set").alias("y")), "b").select("a", "b", "x", "y"))
     return map_batches(both, keep, "a bigint, b bigint")
