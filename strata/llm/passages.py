@@ -1,8 +1,8 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
+"""Passages that repeat across documents, found exactly through hashes of their word windows.
 
-Only suffixes that start at content-selected positions are kept: the word run with the smallest hash in each window. A passage of
-``min_words`` words holds at least one such position, and it is the same one in every copy. Suffixes are sorted, each is compared
-with its neighbours, and matches are extended to the left and to the right.
+A passage repeats when each of its windows of ``min_words`` words does. Every window belongs to the word run with the smallest hash
+inside it, its seed, which is the same one in every copy. Windows whose seed occurs in one document only are dropped before any
+window is hashed; the others are grouped by hash, so no pairs of documents are formed.
 """
 
 from __future__ import annotations
@@ -15,23 +15,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.tasks import map_batches
-from strata.llm.words import hash_words, mix, shingles, text_slices
+from strata.llm.words import hash_words, shingles, text_slices
 from strata.session import materialize
 
 SEED_WORDS = 20
-# Each suffix is compared with this many suffixes on either side in the sorted order.
-NEIGHBOURS = 8
 
 
 def minimisers(runs: np.ndarray, window: int) -> np.ndarray:
-    """Positions that hold the smallest value of some window of ``window`` values; of equal values, the last counts."""
-    if not len(runs):
-        return np.empty(0, np.int64)
-    window = min(window, len(runs))
+    """For each window of ``window`` values, the position of its smallest value; of equal values, the last counts."""
     views = np.lib.stride_tricks.sliding_window_view(runs[::-1], window)
     step = max(1, (1 << 20) // window)
-    found = [np.unique(views[i:i + step].argmin(axis=1) + np.arange(i, min(i + step, len(views)))) for i in range(0, len(views), step)]
-    return np.unique(len(runs) - 1 - np.concatenate(found))
+    found = [views[i:i + step].argmin(axis=1) + np.arange(i, min(i + step, len(views))) for i in range(0, len(views), step)]
+    return len(runs) - 1 - np.concatenate(found)[::-1]
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -40,26 +35,26 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     Words are runs of bytes other than space and the control characters 9 to 13, compared exactly. A passage has at least
     ``min_words`` words, counted from 0, ``end_word`` not included; overlapping ones are joined. NULL, empty and shorter texts
     have none. Rows that repeat an id and text count as one document, and so do NULL ids with equal texts. Exact copies under
-    other ids are repeated from end to end. An empty table gives no rows. Where many edited copies of one text exist, a match
-    that is not among the neighbours can be missed, so a passage may come out a few words short or in two parts.
+    other ids are repeated from end to end. An empty table gives no rows.
 
-    Suffixes whose first words occur in one document only are dropped before any context is read. The others carry 16-bit
-    hashes of the words around them, enough to extend a match to ``min_words``; longer passages are covered by the matches of
-    successive suffixes. Sorted suffixes are dealt by range over their whole context and document, so a passage that is in
-    a third of all documents is spread over many tasks. The rows at the edges of tasks are compared in a second, small step.
+    Neighbouring windows with one seed form a stretch. Stretches that are equal in several documents are settled as a whole, and
+    only one copy of each is taken apart into windows, so many copies of a text cost little more than one. All groups are reduced
+    before the shuffle, so a passage that is in a third of all documents is no burden to a single task.
     """
     reach = min_words - SEED_WORDS
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     source = docs.select(text.alias("text"), F.col(f"`{id_col}`").cast("bigint").alias("doc"), F.xxhash64(F.col(f"`{id_col}`"), text).alias("key"))
 
     def seeds(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each text that is long enough: its number, words, the first window of each stretch, and the stretches' seeds."""
         hashes, offsets = hash_words(texts)
         runs = shingles(hashes, SEED_WORDS)
         for k, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
             if b - a >= min_words:
                 own = runs[a:b - SEED_WORDS + 1]
                 at = minimisers(own, reach + 1)
-                yield k, hashes[a:b], at, own[at].view(np.int64)
+                first = np.flatnonzero(np.diff(at, prepend=-1))
+                yield k, hashes[a:b], first, own[at[first]].view(np.int64)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,80 +69,39 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     shared = materialize(selected.groupBy("seed").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("seed"))
     holders = selected.join(shared, "seed", "left_semi").groupBy("key").agg(F.collect_list("seed").alias("seeds"))
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_slices(batch.column(0)):
-                out = []
-                for k, words, at, values in seeds(texts):
-                    doc, key = batch.column(1)[start + k].as_py(), batch.column(2)[start + k].as_py()
+                rows, at, sizes, windows = [], [], [], []
+                for k, words, first, values in seeds(texts):
                     keep = np.isin(values, np.asarray(batch.column(3)[start + k].values))
-                    short = (mix(words) & np.uint64(0xFFFF)).astype(">u2")
-                    for place, seed in zip(at[keep].tolist(), values[keep].tolist()):
-                        after = short[place + SEED_WORDS:place + min_words].tobytes()
-                        before = short[max(0, place - reach):place][::-1].tobytes()
-                        out.append((seed, after, before, doc, key, place))
-                if out:
-                    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=["seed", "after", "before", "doc", "key", "at"])
-
-    suffix = "seed bigint, after binary, before binary, doc bigint, key bigint, at bigint"
+                    size = np.diff(first, append=len(words) - min_words + 1)
+                    windows.append(shingles(words, min_words)[np.repeat(keep, size)])
+                    rows.append(np.full(keep.sum(), start + k))
+                    at.append(first[keep])
+                    sizes.append(size[keep])
+                if rows:
+                    ends = np.cumsum(np.concatenate([[0], *sizes]))
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(windows).view(np.int64)))
+                    of = pa.array(np.concatenate(rows))
+                    yield pa.RecordBatch.from_arrays([batch.column(1).take(of), batch.column(2).take(of), pa.array(np.concatenate(at), pa.int64()), lists],
+                                                     names=["doc", "key", "at", "windows"])
+
     whole = source.dropDuplicates(["key"]).join(holders, "key").select("text", "doc", "key", "seeds")
-    suffixes = materialize(map_batches(whole, contexts, suffix))
-    order = ["seed", "after", "before", "key", "at"]
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def neighbours(report_edges: bool):
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = None
-            for batch in batches:
-                for i in range(0, len(batch), 20_000):
-                    fresh = pa.Table.from_batches([batch.slice(i, 20_000)])
-                    table = fresh if held is None else pa.concat_tables([held, fresh])
-                    yield from matches(table)
-                    if report_edges and held is None:
-                        yield from edge_rows(table.slice(0, NEIGHBOURS))
-                    held = table.slice(max(0, len(table) - NEIGHBOURS))
-            if report_edges and held is not None:
-                yield from edge_rows(held)
-        return compare
-
-    def edge_rows(table: pa.Table) -> list[pa.RecordBatch]:
-        return table.append_column("end", pa.nulls(len(table), pa.int64())).combine_chunks().to_batches()
-
-    def matches(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        seed, key, at = (table.column(c).to_numpy() for c in ("seed", "key", "at"))
-        sides = [_padded(table.column(c).to_pylist(), reach) for c in ("before", "after")]
-        start, end = at.copy(), at.copy()
-        for step in range(1, NEIGHBOURS + 1):
-            a = np.flatnonzero((seed[step:] == seed[:-step]) & (key[step:] != key[:-step]))
-            left, right = (np.argmin(np.c_[(s[a] == s[a + step]) & (s[a] >= 0), np.zeros(len(a), bool)], axis=1) for s in sides)
-            long = left + right + SEED_WORDS >= min_words
-            for own in (a[long], a[long] + step):
-                start[own] = np.minimum(start[own], at[own] - left[long])
-                end[own] = np.maximum(end[own], at[own] + SEED_WORDS + right[long])
-        rows = np.flatnonzero(end > at)
-        if len(rows):
-            none = pa.nulls(len(rows), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(rows), pa.int64()), none, none, table.column("doc").combine_chunks().take(pa.array(rows)), pa.array(key[rows]),
-                 pa.array(start[rows]), pa.array(end[rows])], names=[*table.column_names, "end"])
-
-    ordered = suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    found = materialize(map_batches(ordered, neighbours(True), f"{suffix}, end bigint"))
-    edges = found.where("end is null").drop("end").distinct().coalesce(1).sortWithinPartitions(*order)
-    spans = found.where("end is not null").union(map_batches(edges, neighbours(False), f"{suffix}, end bigint"))
+    stretches = materialize(map_batches(whole, hashed, "doc bigint, key bigint, at bigint, windows array<bigint>")
+                            .withColumn("stretch", F.xxhash64("windows")))
+    # The groups are stored before they are joined, so that Spark can split the rows of a very common stretch or window.
+    spread = materialize(stretches.groupBy("stretch").agg(F.min("key").alias("low"), F.max("key").alias("high")))
+    stretches = materialize(stretches.join(spread, "stretch"))
+    shared = materialize(stretches.where("key = low").select("low", "high", F.explode("windows").alias("window"))
+                         .groupBy("window").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high").select("window"))
+    parts = (stretches.where("low = high").select("doc", "key", "at", F.posexplode("windows").alias("step", "window"))
+             .join(shared, "window", "left_semi").select("doc", "key", (F.col("at") + F.col("step")).alias("at"), F.lit(min_words).alias("words")))
+    equal = stretches.where("low <> high").select("doc", "key", "at", (F.size("windows") + min_words - 1).alias("words"))
+    spans = equal.unionByName(parts).withColumn("end", F.col("at") + F.col("words"))
     in_text = Window.partitionBy("key").orderBy("at", "end")
     apart = F.col("at") > F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    return (spans.select("doc", "key", "at", "end").distinct().withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
+    return (spans.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
             .withColumn("passage", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("key", "passage").agg(F.first("doc").alias(id_col), F.min("at").alias("start_word"), F.max("end").alias("end_word"))
             .select(id_col, "start_word", "end_word"))
-
-
-def _padded(sides: list[bytes], width: int) -> np.ndarray:
-    """Contexts as rows of ``width`` word hashes, -1 beyond the end of the text."""
-    flat = np.frombuffer(b"".join(sides), ">u2").astype(np.int32)
-    sizes = np.array([len(s) // 2 for s in sides])
-    out = np.full((len(sides), width), -1, np.int32)
-    out[np.arange(width) < sizes[:, None]] = flat
-    return out

@@ -123,7 +123,8 @@ def test_sources_stay_within_a_block_of_their_share(spark, docs, none):
     assert mixing.mix_sources(none).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(docs, rows, none):
+def _repeated(rows) -> Counter:
+    """(id, start, end) of the passages of 50 words and more, by brute force."""
     texts = {(r[0], r[1] or "") for r in rows}
     places = defaultdict(set)
     for t in texts:
@@ -140,10 +141,27 @@ def test_repeated_passages_equal_brute_force(docs, rows, none):
                 else:
                     spans.append([k, k + 50])
         expected.update((t[0], a, b) for a, b in spans)
-    assert Counter(tuple(r) for r in passages.repeated_passages(docs).collect()) == expected
+    return expected
+
+
+def test_repeated_passages_equal_brute_force(docs, rows, none):
+    assert Counter(tuple(r) for r in passages.repeated_passages(docs).collect()) == _repeated(rows)
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_passages_are_found_where_all_documents_share_their_end(spark):
+    # Invented words: 40 words stand in every text, and pairs of texts also share the 15 words before them.
+    rng = random.Random(8)
+    common, texts = _words(rng, 40), []
+    for _ in range(150):
+        before = _words(rng, 15)
+        texts += [" ".join([*_words(rng, 30), *before, *common, *_words(rng, 30)]) for _ in range(2)]
+    rng.shuffle(texts)
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    expected = _repeated(enumerate(texts))
+    assert len(expected) == 300 and Counter(tuple(r) for r in found.collect()) == expected
+
+
 def test_page_text_on_pages_unlike_the_training_examples(spark):
     pages = [("<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><article><h1>Tea &amp; milk</h1><p>First\n  part"
               "<p>Go.</p><script>x('</p>')</script></article><div class='comments'><p>Nice words from a happy reader of this page.</p></div>"
