@@ -1,60 +1,68 @@
 """Interleaving of sources to target weights by fair block scheduling.
 
-Each source's documents form blocks. With weight w, block i of a source is released at slot floor(i / w) and due by slot
-ceil((i + 1) / w), and every slot goes to the released block that is due first. At any point of the order, each source is then
-less than one block away from its share. When a source runs out, the others go on with their weights in proportion.
+Each source's documents form blocks. If all sources advanced at once, each at its weight, block i of a source with weight w would
+begin at time i / w and end at time (i + 1) / w. Every slot goes to the block that ends first among those that have begun. At any
+point of the order, each source is then less than one block away from its exact share, however long the order is. When a source
+runs out, the others go on with their weights in proportion.
 
-Weights are rounded to shares of a fixed number of slots, after which the schedule repeats, so its length does not depend on
-the data: documents find their place by arithmetic on their number within the source.
+The schedule has one number for each block and is made in pieces, so the memory it needs does not grow with the data.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import accumulate, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.keys import with_surrogate_key
+from strata.session import materialize
 
-PERIOD = 1000
 # Sources with an order of their own when no weights are given; all smaller ones share one.
 MAX_STREAMS = 64
 REST = "\x00rest"
-
-
-def integer_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Weights as whole slots of a period, at least one each, by largest remainder."""
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def schedule(shares: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in one period, earliest deadline first among the released blocks."""
-    period, slots = sum(shares.values()), {s: [] for s in shares}
-    for slot in range(period):
-        due = [(-(-(len(slots[s]) + 1) * period // k), s) for s, k in shares.items() if len(slots[s]) * period // k <= slot]
-        slots[min(due)[1]].append(slot)
-    return slots
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple]:
-    """(source, first block, end block, first slot, slots in a period, period) for each stretch between two sources' ends."""
-    left, done, start, out = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while left := {s: n for s, n in left.items() if n}:
-        shares = integer_shares({s: weights[s] for s in left}, max(PERIOD, 2 * len(left)))
-        period, slots = sum(shares.values()), schedule(shares)
-        end = 1 + min((n - 1) // shares[s] * period + slots[s][(n - 1) % shares[s]] for s, n in left.items())
-        for s in left:
-            taken = end // period * shares[s] + bisect_left(slots[s], end % period)
-            out.append((s, done[s], done[s] + taken, start, slots[s], period))
-            left[s], done[s] = left[s] - taken, done[s] + taken
-        start += end
-    return out
+# Slots are listed for this many blocks of a source at once, and stored after this many lists.
+RUN = 256
+PIECE = 8192
+SLOTS = "__of string, __run bigint, __slots array<bigint>"
+
+
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[str]:
+    """The source of each slot, until all blocks are placed."""
+    finish = sorted(((n / weights[s], weights[s]) for s, n in blocks.items()), reverse=True)
+    # When each source would end, and the weight of all sources until then; the next to end comes last.
+    ends = list(zip((end for end, _ in finish), accumulate(w for _, w in finish)))
+    now, done = 0.0, dict.fromkeys(blocks, 0)
+    begun, waiting = sorted((1 / weights[s], s) for s in blocks), []
+    for _ in range(sum(blocks.values())):
+        while waiting and (not begun or waiting[0][0] <= now * (1 + 1e-12)):
+            s = heappop(waiting)[1]
+            heappush(begun, ((done[s] + 1) / weights[s], s))
+        s = heappop(begun)[1]
+        yield s
+        done[s] += 1
+        if done[s] < blocks[s]:
+            heappush(waiting, (done[s] / weights[s], s))
+        left = 1.0
+        while ends and (ends[-1][0] - now) * ends[-1][1] <= left:
+            end, active = ends.pop()
+            now, left = end, left - (end - now) * active
+        if ends:
+            now += left / ends[-1][1]
+
+
+def slot_lists(order: Iterator[str]) -> Iterator[tuple[str, int, list[int]]]:
+    """(source, run, slots): the slots of ``RUN`` consecutive blocks of a source, fewer at its end."""
+    runs: dict[str, tuple[int, list[int]]] = {}
+    for slot, s in enumerate(order):
+        run, slots = runs.setdefault(s, (0, []))
+        slots.append(slot)
+        if len(slots) == RUN:
+            yield s, run, slots
+            runs[s] = (run + 1, [])
+    yield from ((s, run, slots) for s, (run, slots) in runs.items() if slots)
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = 16, source_col: str = "source",
@@ -82,11 +90,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     counts = {r["__stream"]: (r["n"], r["first"]) for r in numbered.groupBy("__stream").agg(
         F.count(F.lit(1)).alias("n"), F.min("__number").alias("first")).collect()}
     targets = {s: weights.get(s, sum(weights.values()) / len(weights)) if weights else n ** 0.5 for s, (n, _) in counts.items()}
-    plan = [(*row, counts[row[0]][1]) for row in phases({s: -(-n // block_docs) for s, (n, _) in counts.items()}, targets)]
-    table = spark.createDataFrame(plan, "__of string, __from bigint, __to bigint, __slot bigint, __slots array<bigint>, __period bigint, __first bigint")
-    number, share = F.col("__number") - F.col("__first"), F.size("__slots")
+    lists = slot_lists(schedule({s: -(-n // block_docs) for s, (n, _) in counts.items()}, targets))
+    slots = materialize(spark.createDataFrame(list(islice(lists, PIECE)), SLOTS))
+    while piece := list(islice(lists, PIECE)):
+        slots = slots.unionByName(materialize(spark.createDataFrame(piece, SLOTS)))
+    firsts = spark.createDataFrame([(s, first) for s, (_, first) in counts.items()], "__source string, __first bigint")
+    number = F.col("__number") - F.col("__first")
     block = F.floor(number / block_docs)
-    place = block - F.col("__from")
-    slot = F.col("__slot") + F.floor(place / share) * F.col("__period") + F.get("__slots", (place % share).cast("int"))
-    return (numbered.join(F.broadcast(table), (F.col("__stream") == F.col("__of")) & (block >= F.col("__from")) & (block < F.col("__to")))
+    placed = numbered.join(F.broadcast(firsts), F.col("__stream") == F.col("__source")).withColumn("__at", F.floor(block / RUN))
+    slot = F.get("__slots", (block % RUN).cast("int"))
+    return (placed.join(slots, (F.col("__stream") == F.col("__of")) & (F.col("__at") == F.col("__run")))
             .select(*[F.col(f"`{c}`") for c in kept], (slot * block_docs + number % block_docs).cast("bigint").alias(name)))

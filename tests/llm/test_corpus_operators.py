@@ -144,6 +144,20 @@ def _repeated(rows) -> Counter:
     return expected
 
 
+def test_long_orders_follow_uneven_weights(spark):
+    sizes = {f"s{k:02}": 1500 + 37 * k for k in range(19)} | {"big": 17_000}
+    given = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, n int").selectExpr("source", "explode(sequence(1, n)) AS doc_id")
+    order = [r.source for r in mixing.mix_sources(given, block_docs=1).orderBy("mix_order").collect()]
+    assert Counter(order) == sizes
+    total, seen = sum(n ** 0.5 for n in sizes.values()), Counter()
+    for place, source in enumerate(order, 1):
+        seen[source] += 1
+        assert all(abs(seen[s] - n ** 0.5 / total * place) < 1.01 for s, n in sizes.items())
+        if seen[source] == sizes[source]:
+            break
+    assert place > 25_000
+
+
 def test_repeated_passages_equal_brute_force(docs, rows, none):
     assert Counter(tuple(r) for r in passages.repeated_passages(docs).collect()) == _repeated(rows)
     assert passages.repeated_passages(none).count() == 0
