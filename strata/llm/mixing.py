@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from strata.operators.keys import with_surrogate_key
 from strata.session import materialize
 
-# Sources with an order of their own when no weights are given; all smaller ones share one.
-MAX_STREAMS = 64
 REST = "\x00rest"
 # Slots are listed for this many blocks of a source at once, and stored after this many lists.
 RUN = 256
@@ -79,12 +77,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     spark = docs.sparkSession
     source = F.coalesce(F.col(f"`{source_col}`").cast("string"), F.lit(REST))
     kept = [c for c in docs.columns if c != name]
-    sizes = docs.groupBy(source.alias("source")).count()
-    if weights is None:
-        named = [r["source"] for r in sizes.where(F.col("source") != REST).orderBy(F.desc("count"), "source").limit(MAX_STREAMS).collect()]
-    else:
-        named = [s for s, w in weights.items() if w > 0]
-    stream = F.when(source.isin(named), source).otherwise(F.lit(REST)) if named else F.lit(REST)
+    stream = source if weights is None else F.when(source.isin([s for s, w in weights.items() if w > 0]), source).otherwise(F.lit(REST))
     keyed = docs.select(*[F.col(f"`{c}`") for c in kept], stream.alias("__stream"), F.xxhash64(*[F.col(f"`{c}`") for c in kept]).alias("__hash"))
     numbered = with_surrogate_key(keyed, "__number", ["__stream", "__hash"])
     counts = {r["__stream"]: (r["n"], r["first"]) for r in numbered.groupBy("__stream").agg(

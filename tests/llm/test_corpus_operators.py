@@ -144,8 +144,9 @@ def _repeated(rows) -> Counter:
     return expected
 
 
-def test_long_orders_follow_uneven_weights(spark):
-    sizes = {f"s{k:02}": 1500 + 37 * k for k in range(19)} | {"big": 17_000}
+@pytest.mark.parametrize("sizes", [{f"s{k:02}": 1500 + 37 * k for k in range(19)} | {"big": 17_000}, {f"s{k:02}": 100 + 5 * k for k in range(90)}],
+                         ids=["one large source", "many sources"])
+def test_long_orders_follow_uneven_weights(spark, sizes):
     given = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, n int").selectExpr("source", "explode(sequence(1, n)) AS doc_id")
     order = [r.source for r in mixing.mix_sources(given, block_docs=1).orderBy("mix_order").collect()]
     assert Counter(order) == sizes
@@ -155,7 +156,7 @@ def test_long_orders_follow_uneven_weights(spark):
         assert all(abs(seen[s] - n ** 0.5 / total * place) < 1.01 for s, n in sizes.items())
         if seen[source] == sizes[source]:
             break
-    assert place > 25_000
+    assert place > len(order) / 2
 
 
 def test_repeated_passages_equal_brute_force(docs, rows, none):
