@@ -1,8 +1,9 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly, as an exact set-similarity join.
 
-A line's tokens are its runs of ``width`` words. Two lines are alike when the Jaccard similarity of their token sets reaches the
-threshold. Tokens are ordered by rarity, so that lines over the threshold share one of their first tokens; sizes and token
-positions rule out more pairs, and the rest are verified on whole sets. All steps are Spark expressions.
+A line's tokens are its runs of ``width`` words, or all its words as one token if it has fewer. Two lines are alike when the
+Jaccard similarity of their token sets reaches the threshold. Tokens are ordered by rarity, so that lines over the threshold share
+one of their first tokens; sizes and token positions rule out more pairs, and the rest are verified on whole sets. All steps are
+Spark expressions.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ WORD_GAP = r"[ \\x09-\\x0D]+"
 
 
 def _tokens(column: str, width: int) -> Column:
-    """The distinct hashed runs of ``width`` words of a text column; none for fewer words.
+    """The distinct hashed runs of ``width`` words of a text column; fewer words are one run.
 
     The words are bound by a lambda, so they are split once however the optimiser arranges the plan.
     """
     runs = ", ".join(f"slice(words, {k}, greatest(0, size(words) - {width - 1}))" for k in range(1, width + 1))
     return F.expr(f"""get(transform(array(array_remove(split({column}, '{WORD_GAP}', -1), '')),
-                      words -> array_distinct(transform(arrays_zip({runs}), x -> xxhash64(x)))), 0)""")
+                      words -> if(size(words) between 1 and {width - 1}, array(xxhash64(words)),
+                                  array_distinct(transform(arrays_zip({runs}), x -> xxhash64(x))))), 0)""")
 
 
 def _by_rarity(texts: DataFrame, width: int) -> Column:
@@ -47,9 +49,9 @@ def repeated_lines(docs: DataFrame, threshold: int = 80, width: int = 5, id_col:
 
     Lines are taken in order of document id (NULL last) and position. A line goes if its tokens equal those of an earlier line, or
     if it is similar to an earlier line that had not been removed when they were compared; afterwards no two lines that stay are
-    similar. ``first_id`` and ``first_line`` name the earlier line. Lines under ``width`` words are left alone, as so few words
-    recur by chance. NULL and empty texts have no lines to remove. Rows that repeat an id and text are treated alike, so their
-    lines stay or go together. An empty table gives no rows.
+    similar. ``first_id`` and ``first_line`` name the earlier line. Lines under ``width`` words go only if an
+    earlier line has the same words. NULL and empty texts have no lines to remove. Rows that repeat an id and text are treated
+    alike, so their lines stay or go together. An empty table gives no rows.
 
     Equal lines are merged before tokens are compared, and with partial sums before the shuffle. Similar lines are first compared
     with the earliest line for each shared token only, so a large family of edited copies shrinks without forming its pairs.
@@ -78,7 +80,8 @@ def repeated_lines(docs: DataFrame, threshold: int = 80, width: int = 5, id_col:
         removed = found if removed is None else removed.unionByName(found)
         shared = shared.join(found.select("set"), "set", "left_anti")
     near = removed.groupBy("set").agg(F.min("by").alias("by"))
-    first = sets.select("set", F.col("place").alias("first_place")).join(near, "set", "left")
+    # Stored before the join, so that Spark can split the copies of a very common line.
+    first = materialize(sets.select("set", F.col("place").alias("first_place")).join(near, "set", "left"))
     gone = (kept.select("set", "place").join(first, "set").where("by is not null or place <> first_place")
             .withColumn("first", F.when(F.col("place") == F.col("first_place"), F.col("by")).otherwise(F.col("first_place"))))
     return gone.select(F.col("place.doc").alias(id_col), "place.key", "place.line", F.col("first.doc").alias("first_id"), F.col("first.line").alias("first_line"))

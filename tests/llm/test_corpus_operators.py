@@ -233,9 +233,9 @@ def test_no_similar_lines_stay(spark, none):
     texts = [" ".join(line), "own words of the first text here\n" + " ".join(line), " ".join([*line[:-1], "edited"]), "a b\nc d", "a b", None]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     gone = {(r.doc_id, r.line, r.first_id, r.first_line) for r in line_dedup.repeated_lines(df).collect()}
-    assert gone == {(1, 1, 0, 0), (2, 0, 0, 0)}
+    assert gone == {(1, 1, 0, 0), (2, 0, 0, 0), (4, 0, 3, 0)}
     left = [r.text for r in line_dedup.drop_repeated_lines(df).orderBy("doc_id").collect()]
-    assert left == [texts[0], "own words of the first text here", "", "a b\nc d", "a b", None]
+    assert left == [texts[0], "own words of the first text here", "", "a b\nc d", "", None]
     assert line_dedup.repeated_lines(none).count() == 0
 
 
