@@ -20,6 +20,8 @@ from strata.llm.shingle_join import jaccard_components
 from strata.session import checkpoint_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Similar documents are packed side by side within stretches of this many documents of the mix.
+STRETCH = 1024
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +48,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in full sequences of 4096 tokens."""
-    return piece_checksum(pack(docs, tokenizer("word_bpe_49k.json"), length=4096, end_id=2))
+    """The pieces of all documents in full sequences of 4096 tokens, which follow the sources' target weights.
+
+    The mix order is worked out again from the documents, as rows read from files have no order.
+    """
+    mixed = mix_sources(docs).withColumn("stretch", F.floor(F.col("mix_order") / STRETCH))
+    return piece_checksum(pack(mixed, tokenizer("word_bpe_49k.json"), length=4096, end_id=2, lead_col="stretch"))
 
 
 STAGES = [("quality rules", keep_good), ("line dedup", drop_lines), ("near duplicates", drop_near_copies), ("source mixing", mix),

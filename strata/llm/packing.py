@@ -64,16 +64,17 @@ def project(ids: np.ndarray) -> list[int]:
 
 
 def pack(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int = 2, id_col: str = "doc_id",
-         text_col: str = "text") -> DataFrame:
+         text_col: str = "text", lead_col: str | None = None) -> DataFrame:
     """One row for each piece of a document in a sequence, with the piece's token ids.
 
     Returns ``id_col``, ``start`` (tokens of its document before it), ``length``, ``ids`` (binary, little-endian
     unsigned 32-bit), ``doc_tokens``, ``sequence_id`` (from 0, without gaps) and ``offset`` (place in the sequence).
     Each document is its tokens and ``end_id``, so a NULL or empty text is that one token; NULL ids and repeated
     rows are packed like any other row, other columns are ignored and an empty table gives no rows. Every sequence
-    is full but the last.
+    is full but the last. With ``lead_col``, a whole number, documents are laid out in its order, and similar ones are
+    side by side only among those of equal number.
 
-    Texts are encoded once and stored. Only (row, curve key, tokens) are sorted; equal keys, such as those of many
+    Texts are encoded once and stored. Only (row, number, curve key, tokens) are sorted; equal keys, such as those of many
     copies, are split over tasks by row. The running total needs one row for each sorted partition.
     """
     spark = docs.sparkSession
@@ -87,15 +88,16 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int =
                 keys = hilbert_keys(np.array([project(i[:-1]) for i in ids]))
                 small = max(int(i.max()) for i in ids) < 1 << 16
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(row, row + len(ids)), pa.int64()), batch.column(0).slice(start, len(ids)),
+                    [pa.array(range(row, row + len(ids)), pa.int64()), batch.column(0).slice(start, len(ids)), batch.column(2).slice(start, len(ids)),
                      pa.array([len(i) for i in ids], pa.int64()), pa.array(keys, pa.int64()),
                      pa.array([(i.astype("<u2") if small else i).tobytes() for i in ids], pa.binary())],
-                    names=["row", "doc", "doc_tokens", "curve", "ids"])
+                    names=["row", "doc", "lead", "doc_tokens", "curve", "ids"])
                 row += len(ids)
 
-    texts = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc"), F.col(f"`{text_col}`").alias("text"))
-    stored = materialize(map_batches(texts, encode, "row bigint, doc bigint, doc_tokens bigint, curve bigint, ids binary"))
-    places = stream_offsets(stored.select("row", "curve", "doc_tokens"), ["curve", "row"], "doc_tokens")
+    lead = F.lit(0) if lead_col is None else F.col(f"`{lead_col}`")
+    texts = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc"), F.col(f"`{text_col}`").alias("text"), lead.cast("bigint").alias("lead"))
+    stored = materialize(map_batches(texts, encode, "row bigint, doc bigint, lead bigint, doc_tokens bigint, curve bigint, ids binary"))
+    places = stream_offsets(stored.select("row", "lead", "curve", "doc_tokens"), ["lead", "curve", "row"], "doc_tokens")
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
