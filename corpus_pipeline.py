@@ -17,6 +17,7 @@ from strata.llm.packing import pack, piece_checksum
 from strata.llm.quality import judge_quality
 from strata.llm.queries import tokenizer
 from strata.llm.shingle_join import jaccard_components
+from strata.operators.keys import with_surrogate_key
 from strata.session import checkpoint_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -37,9 +38,13 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its runs of five words: the one with the smallest id."""
-    first = jaccard_components(docs, width=5, threshold=80).where("doc_id = component_id or doc_id is null").select("doc_id").distinct()
-    return docs.join(first.withColumnRenamed("doc_id", "first_id"), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select(*COLUMNS)
+    """One row of each group that shares 80 % of its runs of five words: the one with the smallest id, NULL last.
+
+    Rows are compared under numbers of their own, as ids can be missing or repeated.
+    """
+    numbered = with_surrogate_key(docs.select(*COLUMNS, F.col("doc_id").isNull().alias("unknown")), "row", ["unknown", "doc_id"])
+    first = jaccard_components(numbered, width=5, threshold=80, id_col="row").where("row = component_id").select("row")
+    return numbered.join(first, "row", "left_semi").select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

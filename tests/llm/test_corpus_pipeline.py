@@ -19,3 +19,13 @@ def test_packed_sequences_follow_the_source_weights(spark):
     assert len(order) == 4000
     for end in (1024, 2048):  # weights are square roots of 3200 and 800 documents, so 2 to 1
         assert abs(order[:end].count("small") - end / 3) <= 16
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    # Invented words; ids are missing or repeated on purpose.
+    rng = random.Random(7)
+    a, b, c = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(3))
+    rows = [(None, a), (None, a), (3, a), (3, a), (None, b), (None, b), (3, c), (5, None), (None, "")]
+    docs = spark.createDataFrame([(k, t, "en", "s", 0) for k, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(3, a), (None, b), (3, c), (5, None), (None, "")], key=str)
