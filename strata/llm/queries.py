@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import line_dedup, mixing, packing, page_text, passages, quality, shingle_join, token_counts, vector_search, warc
+from strata.llm import (divergence, line_dedup, mixing, packing, page_text, passages, quality, shingle_join, token_counts, vector_dedup,
+                        vector_search, warc)
 from strata.session import checkpoint_dir
 
 CONTEXT_TOKENS = 1024
@@ -82,3 +83,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/archives/{uuid.uuid4().hex}"
     warc.write_archives(table(spark, folder, "pages"), path)
     return warc.page_digests(warc.read_archives(spark, path))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words most typical of each."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every vector at a cosine of 0.95 and more; one vector of each component is kept."""
+    found = vector_dedup.near_duplicates(table(spark, folder, "embeddings"), min_cosine=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
