@@ -14,22 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.profile import columns_profile
-from strata.plans import checks, explore, hr, reports, steps
+from strata.plans import behaviour, checks, explore, hr, reports, steps
 from strata.plans import warehouse as wh
-from strata.plans.model import (DEFAULT_AS_OF, DEFAULT_LOADED_AT, employees_from_sources, silver_from_sources,
-                                star_from_sources)
+from strata.plans.model import employees_from_sources, load_time, reference_date, silver_from_sources, star_from_sources
+from strata.plans.silver import customer_history as every_version
 from strata.session import require_shared
-from strata.sources.readers import read_csv_source, read_named_source, read_sources, source_state
+from strata.sources.readers import read_csv_source, read_named_source, read_sources, source_path, source_state
 from strata.sources.schemas import ALL_SOURCES
 from strata.sources.store import TableStore
+from strata.streaming.sales import add_new_sales, read_sales
 
 
 def _star(spark: SparkSession, source_dir: str):
-    return star_from_sources(spark, source_dir, DEFAULT_AS_OF, DEFAULT_LOADED_AT)
+    return star_from_sources(spark, source_dir, reference_date(spark), load_time(spark))
 
 
 def _silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return silver_from_sources(spark, source_dir, DEFAULT_AS_OF, DEFAULT_LOADED_AT)[name]
+    return silver_from_sources(spark, source_dir, reference_date(spark), load_time(spark))[name]
 
 
 # -- silver ----------------------------------------------------------------------------------------
@@ -87,7 +88,7 @@ def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_age_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.customer_age_range(_star(spark, source_dir), DEFAULT_AS_OF)
+    return explore.customer_age_range(_star(spark, source_dir), reference_date(spark))
 
 
 def sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,29 +207,52 @@ def unsold_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- reports ---------------------------------------------------------------------------------------
 
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    df = reports.report_customers(_star(spark, source_dir), DEFAULT_AS_OF)
+    df = reports.report_customers(_star(spark, source_dir), reference_date(spark))
     df.createOrReplaceTempView("report_customers")
     return df
 
 
 def report_customers_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer report as of the last order date, so that ages and recency fit historical sales."""
-    last = silver_from_sources(spark, source_dir)["silver_sales"].agg(F.max("sls_order_dt")).first()[0] or DEFAULT_AS_OF
-    return reports.report_customers(star_from_sources(spark, source_dir, last, DEFAULT_LOADED_AT), last)
+    last = _silver(spark, source_dir, "silver_sales").agg(F.max("sls_order_dt")).first()[0] or reference_date(spark)
+    return reports.report_customers(star_from_sources(spark, source_dir, last, load_time(spark)), last)
 
 
 def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    df = reports.report_products(_star(spark, source_dir), DEFAULT_AS_OF)
+    df = reports.report_products(_star(spark, source_dir), reference_date(spark))
     df.createOrReplaceTempView("report_products")
     return df
 
 
 def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_segment_summary(_star(spark, source_dir), DEFAULT_AS_OF)
+    return reports.customer_segment_summary(_star(spark, source_dir), reference_date(spark))
 
 
 def product_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_segment_summary(_star(spark, source_dir), DEFAULT_AS_OF)
+    return reports.product_segment_summary(_star(spark, source_dir), reference_date(spark))
+
+
+# -- buying behaviour ------------------------------------------------------------------------------
+
+def product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin per product at the unit cost that was valid when each order was placed."""
+    silver = _all_silver(spark, source_dir)
+    return behaviour.product_margin(silver["silver_sales"], silver["silver_products"])
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than by chance."""
+    return behaviour.bought_together(_star(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of customers who order again in each month after their first order."""
+    return behaviour.cohort_retention(_star(spark, source_dir))
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each CRM customer with the days it was valid."""
+    return every_version(_raw(spark, source_dir, "crm_cust_info"))
 
 
 # -- data quality ----------------------------------------------------------------------------------
@@ -239,7 +263,7 @@ def _bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def _all_silver(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return silver_from_sources(spark, source_dir, DEFAULT_AS_OF, DEFAULT_LOADED_AT)
+    return silver_from_sources(spark, source_dir, reference_date(spark), load_time(spark))
 
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,7 +291,7 @@ def check_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_date_range(_all_silver(spark, source_dir), DEFAULT_AS_OF)
+    return checks.check_date_range(_all_silver(spark, source_dir), reference_date(spark))
 
 
 def check_surrogate_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -284,6 +308,11 @@ def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.check_orphans(star.sales, star.products, star.customers)
 
 
+def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose lines or sales differ between the cleaned sales and the sales fact."""
+    return behaviour.reconcile_sales(_silver(spark, source_dir, "silver_sales"), _star(spark, source_dir).sales)
+
+
 # -- loads, catalog and profiles -------------------------------------------------------------------
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
@@ -297,8 +326,8 @@ def _store(spark: SparkSession, source_dir: str) -> TableStore:
     return TableStore(spark, warehouse_root(spark, source_dir))
 
 
-def _params(source_dir: str) -> wh.LoadParams:
-    return wh.LoadParams(source_dir, DEFAULT_AS_OF, DEFAULT_LOADED_AT)
+def _params(spark: SparkSession, source_dir: str) -> wh.LoadParams:
+    return wh.LoadParams(source_dir, reference_date(spark), load_time(spark))
 
 
 def _audit(spark: SparkSession, store: TableStore, rows) -> DataFrame:
@@ -308,19 +337,19 @@ def _audit(spark: SparkSession, store: TableStore, rows) -> DataFrame:
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the six extracts as bronze tables (always reloads)."""
     store = _store(spark, source_dir)
-    return _audit(spark, store, wh.load_bronze(spark, store, _params(source_dir)))
+    return _audit(spark, store, wh.load_bronze(spark, store, _params(spark, source_dir)))
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean bronze into silver (bronze is landed first unless already current)."""
-    store, params = _store(spark, source_dir), _params(source_dir)
+    store, params = _store(spark, source_dir), _params(spark, source_dir)
     wh.load_bronze(spark, store, params, resume=True)
     return _audit(spark, store, wh.load_silver(spark, store, params))
 
 
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save the star and register the reports (earlier layers are brought up to date first)."""
-    store, params = _store(spark, source_dir), _params(source_dir)
+    store, params = _store(spark, source_dir), _params(spark, source_dir)
     wh.load_bronze(spark, store, params, resume=True)
     wh.load_silver(spark, store, params, resume=True)
     return _audit(spark, store, wh.publish_gold(spark, store, params))
@@ -329,15 +358,29 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole load, resumable: tables already current for these inputs are kept."""
     store = _store(spark, source_dir)
-    return _audit(spark, store, wh.warehouse_refresh(spark, store, _params(source_dir), resume=True))
+    return _audit(spark, store, wh.warehouse_refresh(spark, store, _params(spark, source_dir), resume=True))
+
+
+def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the sales lines that arrived since the last run to the saved table, and read all of it."""
+    table = f"{warehouse_root(spark, source_dir)}/incremental/crm_sales_details"
+    add_new_sales(spark, source_path(spark, source_dir, "crm_sales_details"), table)
+    return read_sales(spark, table)
+
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the customer and product reports as gold tables that later sessions read by name."""
+    store, params = _store(spark, source_dir), _params(spark, source_dir)
+    wh.warehouse_refresh(spark, store, params, resume=True)
+    return _audit(spark, store, wh.save_reports(store, params.as_of))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The check summary, saved as a table and read back from it."""
-    store, params = _store(spark, source_dir), _params(source_dir)
+    store, params = _store(spark, source_dir), _params(spark, source_dir)
     star = _star(spark, source_dir)
     summary = checks.quality_report(_bronze(spark, source_dir), _all_silver(spark, source_dir), star.customers,
-                                    star.products, star.sales, DEFAULT_AS_OF)
+                                    star.products, star.sales, reference_date(spark))
     store.write(summary, "audit", "quality_report", params.fingerprint("audit", "quality_report"))
     return store.read("audit", "quality_report")
 
@@ -345,7 +388,7 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every warehouse table with its row count (the warehouse is refreshed first if needed)."""
     store = _store(spark, source_dir)
-    wh.warehouse_refresh(spark, store, _params(source_dir), resume=True)
+    wh.warehouse_refresh(spark, store, _params(spark, source_dir), resume=True)
     return wh.profile_tables(spark, store)
 
 
@@ -359,7 +402,7 @@ def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hr_prepare(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the employee extract and save the fact, both dimensions and the removal report as tables."""
-    store, params = _store(spark, source_dir), _params(source_dir)
+    store, params = _store(spark, source_dir), _params(spark, source_dir)
     prepared = hr.prepare_employees(read_named_source(spark, source_dir, "hr_employees"))
     for name, df in [("employees", prepared.employees), ("dim_department", prepared.departments),
                      ("dim_job_role", prepared.job_roles), ("prepare_report", prepared.removal_report())]:
@@ -449,7 +492,7 @@ def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the bronze sales table twice with the extract and return what readers see: the same rows."""
-    store, params = _store(spark, source_dir), _params(source_dir)
+    store, params = _store(spark, source_dir), _params(spark, source_dir)
     sales = _raw(spark, source_dir, "crm_sales_details")
     current = params.fingerprint("bronze", "crm_sales_details", source_state(spark, source_dir, "crm_sales_details"))
     for _ in range(2):
@@ -461,7 +504,7 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every audited table write of this warehouse (after a resumable refresh): layer, table, rows, seconds,
     status, error and when it was logged."""
     store = _store(spark, source_dir)
-    _audit(spark, store, wh.warehouse_refresh(spark, store, _params(source_dir), resume=True))
+    _audit(spark, store, wh.warehouse_refresh(spark, store, _params(spark, source_dir), resume=True))
     return store.read_log("audit", "load_audit", wh.LOG_SCHEMA)
 
 
@@ -503,7 +546,7 @@ def repair_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fix_invalid_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return steps.fix_invalid_values(_raw(spark, source_dir, "crm_prd_info"), _raw(spark, source_dir, "erp_cust_az12"),
-                                    DEFAULT_AS_OF)
+                                    reference_date(spark))
 
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:

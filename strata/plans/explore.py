@@ -1,9 +1,8 @@
 """Exploratory queries over the gold star: dimensions, date ranges, measures, magnitudes, rankings,
 trends, cumulative and period analysis, segmentation and part-to-whole.
 
-Joins to the product dimension broadcast the (bounded, size-checked) catalogue so the fact never
-shuffles for them. Queries that need customer attributes aggregate the fact by customer key first and
-join the much smaller aggregate to the dimension.
+Queries that need attributes of products or customers aggregate the fact by key first and join the much
+smaller aggregate to the dimension.
 """
 
 from __future__ import annotations
@@ -29,12 +28,6 @@ def _long_sum(c: str):
     return F.sum(F.col(c).cast("bigint"))
 
 
-def _sales_with_products(star: Star, product_cols: list[str]) -> DataFrame:
-    """Fact lines with product attributes; unmatched lines get NULL attributes."""
-    prod = star.products.select(F.col("product_key").alias("_pk"), *product_cols)
-    return lookup_join(star.sales, prod, F.col("product_key") == F.col("_pk"), "left")
-
-
 def _revenue_with_products(star: Star, product_cols: list[str]) -> DataFrame:
     """Revenue per product key with product attributes: lines are summed before the join, so few rows reach it."""
     revenue = star.sales.groupBy("product_key").agg(_long_sum("sales_amount").alias("sales_amount"))
@@ -49,6 +42,13 @@ def _per_customer(star: Star, measures: dict) -> DataFrame:
     return agg.join(names, "customer_key", "left")
 
 
+def _named_customers(star: Star, winners: DataFrame) -> DataFrame:
+    """The few rows of ``winners`` with first and last name, NULL if unknown; only those rows are sent to the customers."""
+    names = star.customers.select("customer_key", "first_name", "last_name")
+    found = names.join(F.broadcast(winners.select("customer_key")), "customer_key")
+    return winners.join(F.broadcast(found), "customer_key", "left")
+
+
 # -- dimensions and ranges ------------------------------------------------------------------------
 
 def distinct_countries(star: Star) -> DataFrame:
@@ -177,8 +177,7 @@ def ranked_products_by_category(star: Star, n: int = 5) -> DataFrame:
 def top_customers(star: Star, n: int = 10) -> DataFrame:
     per_customer = star.sales.groupBy("customer_key").agg(_long_sum("sales_amount").alias("total_revenue"))
     best = top_n(per_customer, n, by_measure_desc("total_revenue", ["customer_key"]))
-    names = star.customers.select("customer_key", "first_name", "last_name")
-    return best.join(names, "customer_key", "left") \
+    return _named_customers(star, best) \
         .select("customer_key", "first_name", "last_name", "total_revenue") \
         .orderBy(*by_measure_desc("total_revenue", ["customer_key"]))
 
@@ -186,8 +185,7 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
 def least_active_customers(star: Star, n: int = 3) -> DataFrame:
     per_customer = star.sales.groupBy("customer_key").agg(F.count_distinct("order_number").alias("total_orders"))
     fewest = top_n(per_customer, n, [F.col("total_orders").asc(), _asc("customer_key")])
-    names = star.customers.select("customer_key", "first_name", "last_name")
-    return fewest.join(names, "customer_key", "left") \
+    return _named_customers(star, fewest) \
         .select("customer_key", "first_name", "last_name", "total_orders") \
         .orderBy(F.col("total_orders").asc(), _asc("customer_key"))
 
@@ -230,9 +228,9 @@ def cumulative_sales(star: Star) -> DataFrame:
 
 
 def product_performance(star: Star) -> DataFrame:
-    lines = _sales_with_products(star, ["product_name"]).where(F.col("order_date").isNotNull())
-    yearly = breakdown(lines.withColumn("order_year", F.year("order_date")), ["order_year", "product_name"],
-                       {"current_sales": _long_sum("sales_amount")})
+    by_key = _dated(star).groupBy(F.year("order_date").alias("order_year"), "product_key").agg(_long_sum("sales_amount").alias("sales_amount"))
+    named = by_key.join(star.products.select("product_key", "product_name"), "product_key", "left")
+    yearly = breakdown(named, ["order_year", "product_name"], {"current_sales": _long_sum("sales_amount")})
     out = compare_periods(yearly, "product_name", "order_year", "current_sales")
     return out.select("order_year", "product_name", "current_sales", "avg_sales", "diff_avg", "avg_change",
                       "py_sales", "diff_py", "py_change").orderBy(_asc("product_name"), "order_year")

@@ -71,9 +71,9 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales lines with surrogate keys in place of source ids; unmatched lines keep NULL keys.
 
-    The product dimension is a bounded catalogue and is broadcast after a size check, so the hot product
-    never shuffles. The customer dimension grows with the data; that join shuffles on the customer id and
-    adaptive execution splits the partitions of heavy customers.
+    Adaptive execution broadcasts the product catalogue once it has measured it to be small, so the hot product never
+    shuffles. The customer dimension grows with the data; that join shuffles on the customer id, and the partitions of heavy
+    customers are split.
     """
     prod = products.select(F.col("product_number").alias("_pn"), "product_key")
     cust = customers.select(F.col("customer_id").alias("_cid"), "customer_key")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.plans.gold import Star, dim_customers, dim_products, fact_sales
 from strata.plans.hr import prepare_employees
 from strata.plans.silver import clean_all
-from strata.session import materialize
+from strata.session import materialize_result, remove_copies
 from strata.sources.readers import read_named_source, read_sources, source_state
 from strata.sources.schemas import WAREHOUSE_SOURCES
 
@@ -26,6 +26,19 @@ from strata.sources.schemas import WAREHOUSE_SOURCES
 DEFAULT_AS_OF = dt.date(2024, 1, 1)
 DEFAULT_LOADED_AT = dt.datetime(2024, 1, 1, 0, 0, 0)
 
+
+def reference_date(spark: SparkSession) -> dt.date:
+    """The date for ages, recency and future birthdates: the session's ``strata.asOf`` (ISO date), else ``DEFAULT_AS_OF``."""
+    given = spark.conf.get("strata.asOf", None)
+    return dt.date.fromisoformat(given) if given else DEFAULT_AS_OF
+
+
+def load_time(spark: SparkSession) -> dt.datetime:
+    """The load stamp of cleaned rows: the session's ``strata.loadedAt`` (ISO time), else ``DEFAULT_LOADED_AT``."""
+    given = spark.conf.get("strata.loadedAt", None)
+    return dt.datetime.fromisoformat(given) if given else DEFAULT_LOADED_AT
+
+
 _lock = threading.Lock()
 _stars: dict[tuple, Star] = {}
 _employees: dict[tuple, DataFrame] = {}
@@ -51,10 +64,10 @@ def star_from_sources(spark: SparkSession, source_dir: str, as_of: dt.date = DEF
         star = _stars.get(key)
         if star is None:
             silver = silver_from_sources(spark, source_dir, as_of, loaded_at)
-            customers = materialize(dim_customers(silver["silver_customers"], silver["silver_demographics"],
-                                                  silver["silver_locations"]))
-            products = materialize(dim_products(silver["silver_products"], silver["silver_categories"]))
-            sales = materialize(fact_sales(silver["silver_sales"], products, customers))
+            customers = materialize_result(spark, lambda: dim_customers(silver["silver_customers"], silver["silver_demographics"],
+                                                                        silver["silver_locations"]))
+            products = materialize_result(spark, lambda: dim_products(silver["silver_products"], silver["silver_categories"]))
+            sales = materialize_result(spark, lambda: fact_sales(silver["silver_sales"], products, customers))
             star = Star(customers=customers, products=products, sales=sales)
             _stars[key] = star
     return star
@@ -66,6 +79,18 @@ def employees_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     with _lock:
         employees = _employees.get(key)
         if employees is None:
-            employees = materialize(prepare_employees(read_named_source(spark, source_dir, "hr_employees")).complete)
+            employees = materialize_result(
+                spark, lambda: prepare_employees(read_named_source(spark, source_dir, "hr_employees")).complete)
             _employees[key] = employees
     return employees
+
+
+def free_copies(spark: SparkSession) -> int:
+    """Remove every stored copy of this run, the saved stars and employees included; they are built again when next used.
+
+    For long sessions, once the results of earlier jobs are read. Returns the number of copies removed.
+    """
+    with _lock:
+        _stars.clear()
+        _employees.clear()
+        return remove_copies(spark)

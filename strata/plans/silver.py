@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from strata.functions.text import decode, trim_spaces
 from strata.operators.cleanse import (close_versions, conform_key, fill_defaults, null_after, parse_int_dates,
                                       repair_amounts, split_key, stamp_load_time, to_date_columns)
-from strata.operators.dedup import latest_per_key
+from strata.operators.dedup import first_per_key, latest_per_key
 from strata.sources.readers import LazyFrames
 
 # Code tables of the source systems: upper-case code -> label.
@@ -28,18 +29,42 @@ COUNTRY = {"DE": "Germany", "US": "United States", "USA": "United States"}
 UNKNOWN = "n/a"
 
 
-def clean_customers(crm_cust_info: DataFrame, loaded_at) -> DataFrame:
-    """Newest row per customer id (NULL ids dropped, NULL dates lose), names trimmed, codes decoded."""
-    latest = latest_per_key(crm_cust_info, ["cst_id"], "cst_create_date",
-                            tie_breakers=["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"])
-    cleaned = latest.select(
+# Among rows of one customer and date, the smallest by these columns counts.
+CUSTOMER_TIES = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+
+
+def _decoded_customers(rows: DataFrame, *more: str) -> DataFrame:
+    """Customer rows with trimmed names and decoded marital status and gender."""
+    return rows.select(
         "cst_id", "cst_key",
         trim_spaces("cst_firstname").alias("cst_firstname"),
         trim_spaces("cst_lastname").alias("cst_lastname"),
         decode("cst_marital_status", MARITAL_STATUS, UNKNOWN).alias("cst_marital_status"),
-        decode("cst_gndr", CRM_GENDER, UNKNOWN).alias("cst_gndr"),
-        "cst_create_date")
-    return stamp_load_time(cleaned, loaded_at)
+        decode("cst_gndr", CRM_GENDER, UNKNOWN).alias("cst_gndr"), *more)
+
+
+def clean_customers(crm_cust_info: DataFrame, loaded_at) -> DataFrame:
+    """Newest row per customer id (NULL ids dropped, NULL dates lose), names trimmed, codes decoded."""
+    latest = latest_per_key(crm_cust_info, ["cst_id"], "cst_create_date", tie_breakers=CUSTOMER_TIES)
+    return stamp_load_time(_decoded_customers(latest, "cst_create_date"), loaded_at)
+
+
+def customer_history(crm_cust_info: DataFrame) -> DataFrame:
+    """Every version of each customer with the days it was valid: from its creation date to the day before the next version.
+
+    There is one version for each date; undated rows count only for a customer without any dated one. The last version is
+    current and equals the row that ``clean_customers`` keeps. Rows are reduced to one for each id and date before a customer's
+    versions meet, so an id that is repeated without end brings no more rows than it has dates.
+    """
+    versions = first_per_key(crm_cust_info, ["cst_id", "cst_create_date"], [F.col(c).asc_nulls_first() for c in CUSTOMER_TIES]).where(
+        "cst_id IS NOT NULL")
+    of_customer = Window.partitionBy("cst_id")
+    following = F.lead("cst_create_date").over(of_customer.orderBy("cst_create_date"))
+    dated = versions.withColumns({"__dated": F.max("cst_create_date").over(of_customer), "__next": following}).where(
+        "cst_create_date IS NOT NULL OR __dated IS NULL")
+    return _decoded_customers(dated, "cst_create_date", "__next").select(
+        "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", F.col("cst_create_date").alias("valid_from"),
+        F.date_sub("__next", 1).alias("valid_to"), F.col("__next").isNull().alias("is_current"))
 
 
 def clean_products(crm_prd_info: DataFrame, loaded_at) -> DataFrame:
@@ -181,3 +206,19 @@ SILVER_SALES_SQL = f"WITH {SILVER_CTES} SELECT * FROM silver_sales"
 SILVER_DEMOGRAPHICS_SQL = f"WITH {SILVER_CTES} SELECT * FROM silver_demographics"
 SILVER_LOCATIONS_SQL = f"WITH {SILVER_CTES} SELECT * FROM silver_locations"
 SILVER_CATEGORIES_SQL = f"WITH {SILVER_CTES} SELECT * FROM silver_categories"
+CUSTOMER_HISTORY_SQL = """
+WITH versions AS (
+  SELECT *, max(cst_create_date) OVER (PARTITION BY cst_id) AS newest
+  FROM (SELECT *, row_number() OVER (
+                    PARTITION BY cst_id, cst_create_date
+                    ORDER BY cst_key NULLS FIRST, cst_firstname NULLS FIRST, cst_lastname NULLS FIRST, cst_marital_status NULLS FIRST,
+                             cst_gndr NULLS FIRST) AS rn
+        FROM crm_cust_info WHERE cst_id IS NOT NULL) ranked
+  WHERE rn = 1)
+SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
+       CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END AS cst_marital_status,
+       CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
+       cst_create_date AS valid_from,
+       lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date) - 1 AS valid_to,
+       lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date) IS NULL AS is_current
+FROM versions WHERE cst_create_date IS NOT NULL OR newest IS NULL"""

@@ -27,6 +27,7 @@ from strata.plans import checks
 from strata.plans.gold import FACT_COLUMNS, Star, dim_customers, dim_products, fact_sales
 from strata.plans.reports import report_customers, report_products
 from strata.plans.silver import SILVER_TABLES, clean_all
+from strata.session import temporary_copies
 from strata.sources.readers import LazyFrames, read_named_source, source_state
 from strata.sources.schemas import WAREHOUSE_SOURCES
 from strata.sources.store import TableStore
@@ -81,7 +82,8 @@ def _save(store: TableStore, df_factory, layer: str, table: str, params: LoadPar
             if current is not None and current.fingerprint == fingerprint:
                 store.register(layer, table, current)
                 return AuditRow(layer, table, current.rows, time.monotonic() - start, "ok")
-        commit = store.write(df_factory(), layer, table, fingerprint)
+        with temporary_copies(store.spark):
+            commit = store.write(df_factory(), layer, table, fingerprint)
         return AuditRow(layer, table, commit.rows, time.monotonic() - start, "ok")
     except Exception as exc:  # audited and reported; the caller decides whether to go on
         return AuditRow(layer, table, None, time.monotonic() - start, "failed", f"{type(exc).__name__}: {exc}")
@@ -100,16 +102,32 @@ def read_layer(store: TableStore, layer: str, names) -> LazyFrames:
 
 
 def _current_bronze(spark: SparkSession, store: TableStore, params: LoadParams, source: str) -> str:
-    """The version of a bronze table; fails if it does not hold the extract as it is now, as after a failed reload."""
+    """What a bronze table holds; fails if that is not the extract as it is now, as after a failed reload.
+
+    Tables are compared by fingerprint, so one that was written again from the same input leaves later layers current.
+    """
     commit = store.latest("bronze", source)
     expected = params.fingerprint("bronze", source, source_state(spark, params.source_dir, source))
     if commit is None or commit.fingerprint != expected:
         raise RuntimeError(f"bronze.{source} does not hold the current extract")
-    return commit.version
+    return expected
+
 
+def _current_silver(spark: SparkSession, store: TableStore, params: LoadParams, sources: list[str]) -> str:
+    """What the silver tables of ``sources`` hold; fails if one was not cleaned from the current bronze table."""
+    found = []
+    for source in sources:
+        commit = store.latest("silver", source)
+        expected = params.fingerprint("silver", source, _current_bronze(spark, store, params, source))
+        if commit is None or commit.fingerprint != expected:
+            raise RuntimeError(f"silver.{source} is not cleaned from the current bronze table")
+        found.append(expected)
+    return "|".join(found)
 
-def _versions(store: TableStore, layer: str, names) -> str:
-    return "|".join(f"{name}={store.latest(layer, name).version}" for name in names if store.latest(layer, name))
+
+def _contents(store: TableStore, layer: str, names) -> str:
+    """What the saved tables hold, as one text."""
+    return "|".join(f"{name}={commit.fingerprint or commit.version}" for name in names if (commit := store.latest(layer, name)))
 
 
 def load_silver(spark: SparkSession, store: TableStore, params: LoadParams, resume: bool = False) -> list[AuditRow]:
@@ -135,19 +153,20 @@ def current_star(store: TableStore) -> Star:
 def publish_gold(spark: SparkSession, store: TableStore, params: LoadParams, resume: bool = False) -> list[AuditRow]:
     """Save the two dimensions, then the fact keyed against the saved dimensions, and expose the reports.
 
+    A table whose silver tables are outdated fails and keeps its earlier version.
+
     The fact's files are sorted by order date, so date-bounded queries skip most of them by their statistics.
     """
     silver = current_silver(store)
-    sources = [source for source, _cleaner, _as_of in SILVER_TABLES.values()]
 
-    def upstream() -> str:
-        return _versions(store, "silver", sources)
+    def cleaned(*sources: str) -> Callable[[], str]:
+        return lambda: _current_silver(spark, store, params, list(sources))
 
     audit = [
-        _save(store, lambda: dim_customers(silver["silver_customers"], silver["silver_demographics"],
-                                           silver["silver_locations"]), "gold", "dim_customers", params, resume, inputs=upstream),
+        _save(store, lambda: dim_customers(silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"]),
+              "gold", "dim_customers", params, resume, inputs=cleaned("crm_cust_info", "erp_cust_az12", "erp_loc_a101")),
         _save(store, lambda: dim_products(silver["silver_products"], silver["silver_categories"]),
-              "gold", "dim_products", params, resume, inputs=upstream),
+              "gold", "dim_products", params, resume, inputs=cleaned("crm_prd_info", "erp_px_cat_g1v2")),
     ]
     if all(a.status == "ok" for a in audit):
         audit.append(_save(
@@ -155,7 +174,7 @@ def publish_gold(spark: SparkSession, store: TableStore, params: LoadParams, res
             lambda: fact_sales(silver["silver_sales"], store.read("gold", "dim_products"),
                                store.read("gold", "dim_customers")).sortWithinPartitions("order_date"),
             "gold", "fact_sales", params, resume,
-            inputs=lambda: f"{upstream()}|{_versions(store, 'gold', ['dim_customers', 'dim_products'])}"))
+            inputs=lambda: f"{cleaned('crm_sales_details')()}|{_contents(store, 'gold', ['dim_customers', 'dim_products'])}"))
         if audit[-1].status == "ok":
             register_reports(store, params.as_of)
     else:
@@ -198,13 +217,36 @@ def warehouse_refresh(spark: SparkSession, store: TableStore, params: LoadParams
         audit += rows
         if any(r.status != "ok" for r in rows):
             return audit
-    fingerprint = params.fingerprint("audit", "quality_report")
+    fingerprint = params.fingerprint("audit", "quality_report", "|".join(
+        _contents(store, layer, names) for layer, names in (("bronze", WAREHOUSE_SOURCES), ("silver", WAREHOUSE_SOURCES), ("gold", GOLD_TABLES))))
     current = store.latest("audit", "quality_report") if resume else None
     if current is None or current.fingerprint != fingerprint:
         store.write(quality_report_from_store(store, params.as_of), "audit", "quality_report", fingerprint)
     return audit
 
 
+def save_reports(store: TableStore, as_of: dt.date) -> list[AuditRow]:
+    """Save the customer and product reports over the saved star as ``gold.report_customers`` and ``gold.report_products``.
+
+    They outlive the session: a later one reads them by name after ``TableStore.attach("gold")``, or by ``TableStore.read``.
+    Readers see the earlier report whole until the new one is complete. A failed report does not stop the other.
+    """
+    params = LoadParams(store.root, as_of, dt.datetime.min)
+    return [_save(store, lambda build=build: build(current_star(store), as_of), "gold", name, params, resume=False,
+                  inputs=lambda: _contents(store, "gold", GOLD_TABLES))
+            for name, build in (("report_customers", report_customers), ("report_products", report_products))]
+
+
+def remove_old_versions(store: TableStore) -> list[tuple[str, str, int, int]]:
+    """Delete the replaced versions that this run has written of all warehouse tables: (layer, table, rows, versions left)."""
+    out = []
+    for layer, names in (("bronze", WAREHOUSE_SOURCES), ("silver", WAREHOUSE_SOURCES), ("gold", GOLD_TABLES)):
+        for name in names:
+            store.remove_old_versions(layer, name)
+            out.append((layer, name, store.read(layer, name).count(), len(store.versions(layer, name))))
+    return out
+
+
 def profile_tables(spark: SparkSession, store: TableStore) -> DataFrame:
     """Every bronze, silver and gold table with its layer, type and row count."""
     from strata.operators.profile import table_profile

@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +53,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
-        return current
+        return require_shared(spark, current, "the checkpoint folder")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
@@ -84,10 +87,64 @@ def materialize(df: DataFrame) -> DataFrame:
     the files infers it.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = _new_copy(spark)
     df.write.mode("errorifexists").parquet(path)
+    return _read_copy(df, path)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` for what ``build`` returns; the copies that its building makes are removed once it is written."""
+    path = _new_copy(spark)
+    with temporary_copies(spark):
+        df = build()
+        df.write.mode("errorifexists").parquet(path)
+    return _read_copy(df, path)
+
+
+def _new_copy(spark: SparkSession) -> str:
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    _copies.get().append(path)
+    return path
+
+
+def _read_copy(df: DataFrame, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
-    return spark.read.schema(schema).parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
+# Copies that ``materialize`` has made in this run and nobody has removed.
+_copies: ContextVar[list[str]] = ContextVar("copies", default=[])
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Removes, at its end, the copies that ``materialize`` makes inside it.
+
+    For work that ends with its result written elsewhere. A DataFrame built inside must not be used afterwards.
+    """
+    made: list[str] = []
+    token = _copies.set(made)
+    try:
+        yield
+    finally:
+        _copies.reset(token)
+        remove_folders(spark, made)
+
+
+def remove_copies(spark: SparkSession) -> int:
+    """Remove all copies that ``materialize`` has made in this run, once their results are read; returns their number."""
+    made = _copies.get()
+    paths = made[:]
+    made.clear()
+    remove_folders(spark, paths)
+    return len(paths)
+
+
+def remove_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders or files that the caller has made in this run."""
+    for path in paths:
+        where = spark._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
 
 
 def scratch_name(prefix: str) -> str:

@@ -11,6 +11,12 @@ from pyspark.sql import types as T
 from strata.sources.schemas import ALL_SOURCES
 
 
+# The source systems' delivery format.
+CSV_OPTIONS = {"header": True, "sep": ",", "quote": "", "escape": "", "mode": "FAILFAST", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "enforceSchema": True, "dateFormat": "yyyy-MM-dd",
+               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSS]"}
+
+
 def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Rename and cast the columns of ``df`` to ``schema`` by position.
 
@@ -30,12 +36,7 @@ def read_csv_source(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     Surrounding spaces are kept, an empty field is NULL, quotes are ordinary characters, and a value that
     does not fit its declared type fails the read.
     """
-    return (spark.read.schema(schema)
-            .options(header=True, sep=",", quote="", escape="", mode="FAILFAST",
-                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                     enforceSchema=True, dateFormat="yyyy-MM-dd",
-                     timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSS]")
-            .csv(path))
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
@@ -58,6 +59,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file, not a folder of files."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isFile()
+
+
 def source_state(spark: SparkSession, source_dir: str, name: str) -> str:
     """The files of an extract with their sizes and modification times: it changes when the extract is replaced.
 

@@ -4,7 +4,8 @@ Each write goes to a fresh version folder under ``<root>/<layer>/<table>/data/``
 write has completed is a commit record ``<root>/<layer>/<table>/commits/<version>.json`` published (written
 under a temporary name, then renamed, so it appears whole or not at all); readers take the newest committed
 version. A write that stops half-way therefore leaves no commit, and the previous version stays the
-readable one. Old versions are kept: removing them is left to the operator.
+readable one. ``remove_old_versions`` frees what the loads of this run have replaced; versions that an earlier run has
+written are never deleted.
 
 The commit record carries the row count (observed while writing, so the table is not read again) and the
 schema (so readers need no inference pass over the files). Finding and reading it is one directory listing
@@ -25,8 +26,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import remove_folders
+
 COMMIT_SUFFIX = ".json"
 
+# Versions that this run has begun to write, by table folder.
+_written: dict[str, list[str]] = {}
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -67,17 +73,36 @@ class TableStore:
         for layer in layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
-    def latest(self, layer: str, name: str) -> Commit | None:
-        """The newest commit of a table, or None if it was never committed."""
+    def versions(self, layer: str, name: str) -> list[str]:
+        """All committed versions of a table, the newest last."""
         folder = self._path(f"{self._base(layer, name)}/commits")
         fs = self._fs(folder)
         if not fs.exists(folder):
-            return None
+            return []
         names = [s.getPath().getName() for s in fs.listStatus(folder)]
-        committed = sorted(n for n in names if n.endswith(COMMIT_SUFFIX) and not n.startswith(("_", ".")))
-        if not committed:
+        return sorted(n.removesuffix(COMMIT_SUFFIX) for n in names if n.endswith(COMMIT_SUFFIX) and not n.startswith(("_", ".")))
+
+    def remove_old_versions(self, layer: str, name: str) -> int:
+        """Delete what this run has written for a table and is not its current version, unfinished writes included.
+
+        The commit record goes first, so a version without all its files is never listed. Returns the number removed. Do not
+        call it while a query still reads an older version or another load of the table is writing.
+        """
+        base, current = self._base(layer, name), self.latest(layer, name)
+        old = [v for v in _written.get(base, []) if current is None or v != current.version]
+        for v in old:
+            remove_folders(self.spark, [f"{base}/commits/{v}{COMMIT_SUFFIX}", f"{base}/commits/_pending-{v}{COMMIT_SUFFIX}",
+                                        f"{base}/data/version={v}"])
+            _written[base].remove(v)
+        return len(old)
+
+    def latest(self, layer: str, name: str) -> Commit | None:
+        """The newest commit of a table, or None if it was never committed."""
+        versions = self.versions(layer, name)
+        if not versions:
             return None
-        stream = fs.open(self._path(f"{folder.toString()}/{committed[-1]}"))
+        record = self._path(f"{self._base(layer, name)}/commits/{versions[-1]}{COMMIT_SUFFIX}")
+        stream = self._fs(record).open(record)
         try:
             raw = bytes(self.spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
         finally:
@@ -91,6 +116,7 @@ class TableStore:
         """Write ``df`` as a new version, then commit it and point the catalog at it."""
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         location = f"{self._base(layer, name)}/data/version={version}"
+        _written.setdefault(self._base(layer, name), []).append(version)
         observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
@@ -119,6 +145,20 @@ class TableStore:
         if not fs.rename(pending, final):
             raise OSError(f"could not publish the commit record {final.toString()}")
 
+    def tables(self, layer: str) -> list[str]:
+        """Names of the committed tables of a layer."""
+        folder = self._path(f"{self.root}/{layer}")
+        fs = self._fs(folder)
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted(n for n in names if self.versions(layer, n))
+
+    def attach(self, layer: str) -> list[str]:
+        """Make every saved table of a layer known to this session's catalog as ``layer.table``, without any load."""
+        names = self.tables(layer)
+        for name in names:
+            self.register(layer, name, self.latest(layer, name))
+        return names
+
     def register(self, layer: str, name: str, commit: Commit) -> None:
         """Point catalog table ``layer.name`` at a committed version."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from strata.sources.readers import LazyFrames, read_csv_source
+from strata.sources.writers import write_csv_source
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                        T.StructField("qty", T.IntegerType())])
@@ -39,3 +40,15 @@ def test_csv_value_that_does_not_fit_its_type_fails_the_read(spark, tmp_path):
     path.write_text("key,label,amount\n1,x,not-a-number\n")
     with pytest.raises(Exception):
         read_csv_source(spark, str(path), SCHEMA).collect()
+
+
+def test_written_extracts_read_back_without_the_rows_set_aside(spark, tmp_path):
+    # made-up rows: spaces, quotes, a backslash, empty and missing texts, and texts that the format cannot carry
+    good = [(1, " Ann ", 3), (2, '"Bo"', None), (3, None, 4), (4, "a\\b#", 5), (None, None, None), (1, " Ann ", 3)]
+    bad = [(5, "x,y", 1), (6, "line\nbreak", 1), (7, "line\rbreak", 1)]
+    path = str(tmp_path / "out.csv")
+    assert write_csv_source(spark.createDataFrame(good + bad + [(8, "", 9)], SCHEMA).repartition(2), path) == (7, 3)
+    rows = [tuple(r) for r in read_csv_source(spark, path, SCHEMA).collect()]
+    assert sorted(map(repr, rows)) == sorted(map(repr, [*good, (8, None, 9)]))
+    with pytest.raises(Exception):
+        write_csv_source(spark.range(1), path)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.keys import with_surrogate_key
 from strata.plans import warehouse as wh
-from strata.session import require_shared
+from strata.session import checkpoint_dir, materialize_result, remove_copies, require_shared
 from strata.sources.schemas import WAREHOUSE_SOURCES
 from strata.sources.store import TableStore
 
@@ -158,7 +161,7 @@ def test_load_log_records_every_table_write_and_failures(spark, tmp_path, data_d
     partial = tmp_path / "partial"
     partial.mkdir()
     for name in ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101"]:
-        shutil.copy(f"{source_dir}/{name}.parquet", partial / f"{name}.parquet")
+        shutil.copyfile(f"{source_dir}/{name}.parquet", partial / f"{name}.parquet")
     broken = TableStore(spark, str(tmp_path / "broken"))
     rows = wh.warehouse_refresh(spark, broken, wh.LoadParams(str(partial), params.as_of, params.loaded_at))
     wh.record_audit(spark, broken, rows)
@@ -172,7 +175,7 @@ def test_refresh_notices_a_replaced_extract_and_isolates_a_missing_one(spark, tm
     extracts = tmp_path / "extracts"
     extracts.mkdir()
     for name in WAREHOUSE_SOURCES:
-        shutil.copy(f"{data_dir}/sf0.001/{name}.parquet", extracts / f"{name}.parquet")
+        shutil.copyfile(f"{data_dir}/sf0.001/{name}.parquet", extracts / f"{name}.parquet")
     store = TableStore(spark, str(tmp_path / "changing"))
     params = wh.LoadParams(str(extracts), dt.date(2024, 1, 1), dt.datetime(2024, 1, 1))
     wh.load_bronze(spark, store, params, resume=True)
@@ -189,3 +192,108 @@ def test_refresh_notices_a_replaced_extract_and_isolates_a_missing_one(spark, tm
     silver = {r.table_name: r for r in wh.load_silver(spark, store, params, resume=True)}
     assert silver["erp_loc_a101"].status == "failed" and "erp_loc_a101" in silver["erp_loc_a101"].error
     assert [r.status for r in silver.values()].count("ok") == 5
+
+
+def _extracts(tmp_path, data_dir):
+    folder = tmp_path / "own_extracts"
+    folder.mkdir()
+    for name in WAREHOUSE_SOURCES:
+        shutil.copyfile(f"{data_dir}/sf0.001/{name}.parquet", folder / f"{name}.parquet")
+    return folder
+
+
+def _files(path) -> dict[str, int]:
+    return {str(p.relative_to(path)): p.stat().st_size for p in path.rglob("*") if p.is_file()}
+
+
+def test_refresh_updates_the_quality_report_and_gold_refuses_outdated_silver(spark, tmp_path, data_dir):
+    extracts, store = _extracts(tmp_path, data_dir), TableStore(spark, str(tmp_path / "current"))
+    params = wh.LoadParams(str(extracts), dt.date(2024, 1, 1), dt.datetime(2024, 1, 1))
+
+    def wrong_orders() -> int:
+        return store.read("audit", "quality_report").where("`check` = 'check_date_order'").first()["violations"]
+
+    wh.warehouse_refresh(spark, store, params)
+    assert wrong_orders() > 0
+    sales = spark.read.parquet(str(extracts / "crm_sales_details.parquet")).limit(50).withColumn("sls_order_dt", F.lit(20200101)).withColumn(
+        "sls_ship_dt", F.lit(20200102)).withColumn("sls_due_dt", F.lit(20200103))
+    pq.write_table(sales.toArrow(), extracts / "crm_sales_details.parquet")
+    wh.warehouse_refresh(spark, store, params)
+    assert wrong_orders() == 0
+
+    (extracts / "erp_loc_a101.parquet").rename(extracts / "missing")
+    wh.load_bronze(spark, store, params, resume=True)
+    wh.load_silver(spark, store, params, resume=True)
+    before = store.latest("gold", "dim_customers").version
+    gold = {r.table_name: r for r in wh.publish_gold(spark, store, params)}
+    assert [gold[t].status for t in ("dim_customers", "dim_products", "fact_sales")] == ["failed", "ok", "failed"]
+    assert "erp_loc_a101" in gold["dim_customers"].error and store.latest("gold", "dim_customers").version == before
+
+
+def test_tables_written_again_from_the_same_extract_leave_later_layers_current(spark, tmp_path, data_dir):
+    store = TableStore(spark, str(tmp_path / "same"))
+    params = wh.LoadParams(f"{data_dir}/sf0.001", dt.date(2024, 1, 1), dt.datetime(2024, 1, 1))
+    wh.warehouse_refresh(spark, store, params)
+    before = store.latest("gold", "fact_sales").version
+    wh.load_bronze(spark, store, params)
+    wh.warehouse_refresh(spark, store, params)
+    assert store.latest("gold", "fact_sales").version == before
+
+
+def test_removal_keeps_current_tables_and_disk_use_level(spark, tmp_path):
+    store, root = TableStore(spark, str(tmp_path / "rounds")), tmp_path / "rounds"
+    failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    sizes = []
+    for n in range(3):
+        store.write(spark.range(100 + n), "silver", "things")
+        store.write(spark.range(200), "silver", "things")
+        with pytest.raises(Exception):
+            store.write(failing, "silver", "things")
+        assert store.remove_old_versions("silver", "things") == (2 if n == 0 else 3)
+        assert store.remove_old_versions("silver", "things") == 0
+        assert store.read("silver", "things").count() == 200 and len(store.versions("silver", "things")) == 1
+        sizes.append((len(_files(root)), sum(_files(root).values()) // 1000))
+    assert len(set(sizes)) == 1
+
+
+def test_versions_of_an_earlier_run_are_never_deleted(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "earlier"))
+    store.write(spark.range(1), "silver", "things")
+    monkeypatch.setattr("strata.sources.store._written", {})  # as a new process sees it
+    store.write(spark.range(2), "silver", "things")
+    store.write(spark.range(3), "silver", "things")
+    assert store.remove_old_versions("silver", "things") == 1
+    assert len(store.versions("silver", "things")) == 2 and store.read("silver", "things").count() == 3
+
+
+def test_saved_reports_are_read_by_name_in_a_new_session(spark, tmp_path, data_dir):
+    store = TableStore(spark, str(tmp_path / "reports"))
+    params = wh.LoadParams(f"{data_dir}/sf0.001", dt.date(2024, 1, 1), dt.datetime(2024, 1, 1))
+    wh.warehouse_refresh(spark, store, params)
+    saved = {r.table_name: r for r in wh.save_reports(store, params.as_of)}
+    later = spark.newSession()
+    for name in ("report_customers", "report_products"):
+        later.sql(f"DROP TABLE gold.{name}")  # a new process starts with an empty catalog
+    assert {"report_customers", "report_products"} <= set(TableStore(later, store.root).attach("gold"))
+    for name, build in (("report_customers", wh.report_customers), ("report_products", wh.report_products)):
+        got = later.sql(f"SELECT * FROM gold.{name}")
+        want = build(wh.current_star(store), params.as_of)
+        assert got.columns == want.columns and saved[name].status == "ok"
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())) and got.count() == saved[name].rows
+
+
+def test_copies_are_removed_after_use(spark, tmp_path):
+    folder = checkpoint_dir(spark).removeprefix("file:")
+
+    def stored() -> int:
+        return len(list(Path(folder, "tables").glob("*")))
+
+    remove_copies(spark)
+    before, store = stored(), TableStore(spark, str(tmp_path / "keyed"))
+    params = wh.LoadParams("/extracts", dt.date(2024, 1, 1), dt.datetime(2024, 1, 1))
+    for n in range(2):
+        assert wh._save(store, lambda: with_surrogate_key(spark.range(20 + n), "key", ["id"]), "gold", "keyed", params, resume=False).status == "ok"
+        assert stored() == before
+    kept = materialize_result(spark, lambda: with_surrogate_key(spark.range(5), "key", ["id"]))
+    assert stored() == before + 1 and kept.count() == 5
+    assert remove_copies(spark) == 1 and stored() == before
