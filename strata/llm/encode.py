@@ -2,7 +2,8 @@
 
 The tokenizers used here never build a token from characters on both sides of the gap between a word and
 the white space after it, so a text can be cut there and its pieces encoded alone: the tokens of the pieces,
-in order, are those of the text. Pieces repeat a lot, so a worker keeps the results of those it has met.
+in order, are those of the text. Pieces repeat a lot, so a worker keeps the results of those it has met lately: the
+pieces of the current and the last stretch of text, so that frequent ones stay and rare ones go.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
-# Characters of pieces remembered by one worker; beyond it the memory starts anew.
-MEMORY_CHARS = 12_000_000
+# Pieces in one stretch, after which the stretch before it is forgotten. A piece takes about 150 bytes with its tokens.
+STRETCH_BYTES = 80_000_000
 
 
 def cut(text: str) -> list[str]:
@@ -47,18 +48,21 @@ class PieceEncoder:
         self._between = special[0]["content"] if special else None
         self._between_id = special[0]["id"] if special else -1
         self._known: dict[str, bytes] = {}
-        self._chars = 0
+        self._before: dict[str, bytes] = {}
+        self._bytes = 0
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         done = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4") for e in done]
 
     def _learn(self, pieces: list[list[str]]) -> None:
-        if self._chars > MEMORY_CHARS:
-            self._known.clear()
-            self._chars = 0
-        new = list(set(chain.from_iterable(pieces)).difference(self._known))
-        self._chars += sum(map(len, new))
+        if self._bytes > STRETCH_BYTES:
+            self._known, self._before, self._bytes = {}, self._known, 0
+        unseen = set(chain.from_iterable(pieces)).difference(self._known)
+        self._bytes += 130 * len(unseen) + 5 * sum(map(len, unseen))
+        again = unseen.intersection(self._before)
+        self._known.update((p, self._before[p]) for p in again)
+        new = list(unseen.difference(again))
         alone = [p for p in new if not self._between or self._between[0] in p or not p]
         self._known.update((p, ids.tobytes()) for p, ids in zip(alone, self._encode(alone)))
         if len(alone) < len(new):

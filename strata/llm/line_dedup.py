@@ -72,7 +72,7 @@ def repeated_lines(docs: DataFrame, threshold: int = 80, width: int = 5, id_col:
               .withColumns({"low": F.min("set").over(by_token), "high": F.max("set").over(by_token)})
               .where("low <> high").select("token", "set", "at"))
     shared = materialize(shared.join(sets.select("set", "place", "n"), "set"))
-    tokens = _sets_of(shared, ranked)
+    tokens = _sets_of(shared, lines, width)
 
     removed = None
     for everyone in (False, False, True):
@@ -87,11 +87,11 @@ def repeated_lines(docs: DataFrame, threshold: int = 80, width: int = 5, id_col:
     return gone.select(F.col("place.doc").alias(id_col), "place.key", "place.line", F.col("first.doc").alias("first_id"), F.col("first.line").alias("first_line"))
 
 
-def _sets_of(shared: DataFrame, ranked: DataFrame) -> DataFrame:
-    """(set, tokens) of the lines that share a token, read again from their documents."""
+def _sets_of(shared: DataFrame, lines: DataFrame, width: int) -> DataFrame:
+    """(set, tokens) of the lines that share a token: read again from their documents, so tokens of all others are never stored."""
     wanted = shared.select("set", F.col("place.key").alias("of"), F.col("place.line").alias("at")).distinct()
-    return materialize(ranked.join(wanted, (F.col("key") == F.col("of")) & (F.col("line") == F.col("at")))
-                       .groupBy("set").agg(F.first("tokens").alias("tokens")))
+    found = lines.select("key", "line", "content").join(wanted, (F.col("key") == F.col("of")) & (F.col("line") == F.col("at")))
+    return materialize(found.groupBy("set").agg(F.first("content").alias("content")).select("set", _tokens("content", width).alias("tokens")))
 
 
 def _matches(shared: DataFrame, tokens: DataFrame, threshold: int, everyone: bool) -> DataFrame:
