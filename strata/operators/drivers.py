@@ -80,12 +80,7 @@ def numeric_cuts(df: DataFrame, target: Column, features: Sequence[str], min_row
     names = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f"__num_{i}"), F.lit(f))])
     counts = (long.where(F.col("t").isNotNull()).withColumn("feature", names[F.col("feature")])
               .groupBy("feature", "t").agg(F.count(F.lit(1)).alias("__n"), F.sum("__y").alias("__pos")))
-    per_feature = Window.partitionBy("feature")
-    upto = per_feature.orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = counts.withColumns({"__le_n": F.sum("__n").over(upto), "__le_pos": F.sum("__pos").over(upto),
-                                  "__all_n": F.sum("__n").over(per_feature),
-                                  "__all_pos": F.sum("__pos").over(per_feature)})
-    both = running.withColumn("direction", F.explode(F.array(F.lit("<="), F.lit(">"))))
+    both = _running_counts(counts).withColumn("direction", F.explode(F.array(F.lit("<="), F.lit(">"))))
     le = F.col("direction") == "<="
     inside_n = F.when(le, F.col("__le_n")).otherwise(F.col("__all_n") - F.col("__le_n"))
     inside_pos = F.when(le, F.col("__le_pos")).otherwise(F.col("__all_pos") - F.col("__le_pos"))
@@ -96,6 +91,24 @@ def numeric_cuts(df: DataFrame, target: Column, features: Sequence[str], min_row
             .select("feature", "direction", F.col("t").alias("threshold"), *RESULT_COLUMNS[2:]))
 
 
+def _running_counts(counts: DataFrame) -> DataFrame:
+    """Add rows and positives up to each value of a feature (``__le_n``, ``__le_pos``), and those of the whole feature.
+
+    The values are sorted over many partitions and summed within each; the totals of a feature's earlier partitions, one row for
+    each, are then added. So a feature with a different value on every row is not one task.
+    """
+    part = F.spark_partition_id()
+    frozen = materialize(counts.repartitionByRange("feature", "t").withColumn("__part", part))
+    local = Window.partitionBy("feature", "__part").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = frozen.groupBy("feature", "__part").agg(F.sum("__n").alias("__part_n"), F.sum("__pos").alias("__part_pos"))
+    whole = Window.partitionBy("feature")
+    earlier = whole.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("feature", "__part", *[F.coalesce(F.sum(f"__part_{c}").over(earlier), F.lit(0)).alias(f"__before_{c}") for c in ("n", "pos")],
+                            *[F.sum(f"__part_{c}").over(whole).alias(f"__all_{c}") for c in ("n", "pos")])
+    return frozen.join(offsets, ["feature", "__part"]).withColumns(
+        {f"__le_{c}": F.col(f"__before_{c}") + F.sum(f"__{c}").over(local) for c in ("n", "pos")})
+
+
 def key_influencers(df: DataFrame, target: Column, categorical: Sequence[str], numeric: Sequence[str],
                     min_rows: int = 30) -> DataFrame:
     """Single conditions ranked by lift: the outcome rate inside a condition over the rate outside it.
@@ -151,8 +164,9 @@ def top_segments(df: DataFrame, target: Column, categorical: Sequence[str], nume
     """The ``n`` pairs of conditions on different features whose joint group has the highest outcome rate.
 
     Conditions are every 'feature = v' of the categorical features and the chosen cut of each numeric
-    feature (see ``key_influencers``). Each row emits the label of every pair it meets, labels written in
-    feature-name order, and one aggregation counts rows and positives per label; the overall counts come
+    feature (see ``key_influencers``). Rows are first counted by the conditions that they meet, so that only
+    distinct combinations are expanded. Each emits the label of every pair it meets, labels written in
+    feature-name order, and one aggregation adds up rows and positives per label; the overall counts come
     from the same pass. Groups under ``min_rows`` are dropped; ties go to more rows, then the label.
     Columns: segment, rows, share (of all rows), rate, gap (rate minus the overall rate).
     """
@@ -161,14 +175,14 @@ def top_segments(df: DataFrame, target: Column, categorical: Sequence[str], nume
         labels[f] = F.when(F.col(f).isNotNull(), F.concat(F.lit(f"{f} = "), F.col(f).cast("string")))
     for cut in chosen_cuts(df, target, numeric, min_rows):
         labels[cut.feature] = F.when(cut.holds(), F.lit(cut.label()))
-    pairs = [F.when(labels[a].isNotNull() & labels[b].isNotNull(),
-                    F.concat(labels[a], F.lit(" and "), labels[b]))
-             for a, b in combinations(sorted(labels), 2)]
+    met = {f: f"__met_{k}" for k, f in enumerate(labels)}
+    grouped = df.select(_flag(target).alias("__y"), *[labels[f].alias(c) for f, c in met.items()]).groupBy(*met.values()).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("__y").alias("__y"))
+    pairs = [F.concat(met[a], F.lit(" and "), met[b]) for a, b in combinations(sorted(labels), 2)]
     everyone = F.lit(None).cast("string")
     segments = F.filter(F.array(*pairs), lambda x: x.isNotNull()) if pairs else F.array().cast("array<string>")
-    exploded = df.select(_flag(target).alias("__y"),
-                         F.explode(F.concat(F.array(everyone), segments)).alias("segment"))
-    counts = exploded.groupBy("segment").agg(F.count(F.lit(1)).alias("rows"), F.sum("__y").alias("__pos"))
+    exploded = grouped.select("__n", "__y", F.explode(F.concat(F.array(everyone), segments)).alias("segment"))
+    counts = exploded.groupBy("segment").agg(F.sum("__n").alias("rows"), F.sum("__y").alias("__pos"))
     whole = Window.partitionBy()
     all_rows = F.max(F.when(F.col("segment").isNull(), F.col("rows"))).over(whole)
     all_pos = F.max(F.when(F.col("segment").isNull(), F.col("__pos"))).over(whole)

@@ -21,6 +21,7 @@ from strata.operators.keys import extract_dimension, with_surrogate_key
 from strata.plans.gold import first_known
 from strata.plans.hr import SALARY_SLABS, keep_order
 from strata.plans.silver import COUNTRY, CRM_GENDER, MARITAL_STATUS, SILVER_CTES, UNKNOWN
+from strata.session import materialize
 from strata.sources.schemas import CRM_SALES_DETAILS, HR_EMPLOYEES
 
 
@@ -120,7 +121,7 @@ def dedup_by_key(hr_employees: DataFrame) -> DataFrame:
 
 def without_constant_columns(hr_employees: DataFrame) -> DataFrame:
     """The deduplicated employees without the columns that hold a single value."""
-    return drop_constant_columns(dedup_by_key(hr_employees))[0]
+    return drop_constant_columns(materialize(dedup_by_key(hr_employees)))[0]
 
 
 def ordinal_key(hr_employees: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def ordinal_key(hr_employees: DataFrame) -> DataFrame:
 def extract_dimensions(hr_employees: DataFrame) -> DataFrame:
     """The department and job-role dimensions of the deduplicated employees, stacked.
     Columns: dimension, key (dense, ascending binary order), name."""
-    employees = dedup_by_key(hr_employees)
+    employees = materialize(dedup_by_key(hr_employees).select("department", "job_role").distinct())
     parts = []
     for col in ("department", "job_role"):
         dim, _ = extract_dimension(employees, col, "key")
