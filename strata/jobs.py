@@ -250,6 +250,11 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return behaviour.cohort_retention(_star(spark, source_dir))
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, orders and customers for every mix of year, country and category, with all subtotals."""
+    return behaviour.sales_cube(_star(spark, source_dir))
+
+
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of each CRM customer with the days it was valid."""
     return every_version(_raw(spark, source_dir, "crm_cust_info"))

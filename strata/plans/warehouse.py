@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import __version__
+from strata.operators.keys import with_surrogate_key
 from strata.plans import checks
 from strata.plans.gold import FACT_COLUMNS, Star, dim_customers, dim_products, fact_sales
 from strata.plans.reports import report_customers, report_products
@@ -96,6 +97,55 @@ def load_bronze(spark: SparkSession, store: TableStore, params: LoadParams, resu
                   inputs=lambda n=name: source_state(spark, params.source_dir, n)) for name in WAREHOUSE_SOURCES]
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """What became of one delivered extract; ``reason`` is 'columns' or 'rows' if it was refused."""
+
+    table_name: str
+    delivered_rows: int
+    status: str
+    reason: str | None
+    table_rows: int
+
+
+def load_guarded(store: TableStore, deliveries: Mapping[str, DataFrame], least_share: float = 0.5) -> list[Delivery]:
+    """Replace bronze tables by the delivered extracts, but keep the table where an extract looks faulty.
+
+    An extract is refused if its columns differ from the declared schema in name, order or type, or if it has less than
+    ``least_share`` of the rows that its table holds, as a file that was cut off would. A refused extract does not stop the others.
+    """
+    out = []
+    for name, df in deliveries.items():
+        declared = [(f.name, f.dataType) for f in WAREHOUSE_SOURCES[name].fields]
+        current, rows = store.latest("bronze", name), df.count()
+        held = current.rows if current else 0
+        reason = "columns" if [(f.name, f.dataType) for f in df.schema.fields] != declared else "rows" if rows < least_share * held else None
+        if reason is None:
+            held = store.write(df, "bronze", name).rows
+        out.append(Delivery(name, rows, "refused" if reason else "loaded", reason, held))
+    return out
+
+
+def assign_lasting_keys(store: TableStore, ids: DataFrame, load: int, layer: str = "gold", table: str = "customer_keys") -> DataFrame:
+    """Give every id of ``ids`` (one column) that has none a surrogate key that no later load changes; returns the saved key table.
+
+    New keys follow the highest so far, in ascending order of id. Keys are never given again, even if their id is missing
+    from later loads. ``first_load`` holds the ``load`` that gave a key. Without new ids the saved table stays as it is.
+    """
+    name = ids.columns[0]
+    new = ids.where(F.col(name).isNotNull()).distinct()
+    saved = store.read(layer, table) if store.latest(layer, table) else None
+    if saved is not None:
+        new = new.join(saved.select(name), name, "left_anti")
+    with temporary_copies(store.spark):
+        numbered = with_surrogate_key(new, "customer_key", [name])
+        if saved is None or numbered.take(1):
+            highest = 0 if saved is None else saved.agg(F.max("customer_key")).first()[0] or 0
+            added = numbered.select(name, (F.col("customer_key") + highest).alias("customer_key"), F.lit(load).alias("first_load"))
+            store.write(added if saved is None else saved.unionByName(added), layer, table)
+    return store.read(layer, table)
+
+
 def read_layer(store: TableStore, layer: str, names) -> LazyFrames:
     """The current tables of a layer, each read when first used, so a missing one fails only where it is needed."""
     return LazyFrames({name: (lambda n=name: store.read(layer, n)) for name in names})

@@ -297,3 +297,32 @@ def test_copies_are_removed_after_use(spark, tmp_path):
     kept = materialize_result(spark, lambda: with_surrogate_key(spark.range(5), "key", ["id"]))
     assert stored() == before + 1 and kept.count() == 5
     assert remove_copies(spark) == 1 and stored() == before
+
+
+def test_faulty_deliveries_leave_their_tables(spark, store):
+    categories = spark.createDataFrame([(str(k), "c", "s", "Yes") for k in range(10)], WAREHOUSE_SOURCES["erp_px_cat_g1v2"])
+    places = spark.createDataFrame([("a", "DE")] * 4, WAREHOUSE_SOURCES["erp_loc_a101"])
+
+    def deliver(**extracts):
+        return {d.table_name: (d.delivered_rows, d.status, d.reason, d.table_rows) for d in wh.load_guarded(store, extracts)}
+
+    assert deliver(erp_px_cat_g1v2=categories, erp_loc_a101=places) == {
+        "erp_px_cat_g1v2": (10, "loaded", None, 10), "erp_loc_a101": (4, "loaded", None, 4)}
+    assert deliver(erp_px_cat_g1v2=categories.limit(4), erp_loc_a101=places.limit(2)) == {
+        "erp_px_cat_g1v2": (4, "refused", "rows", 10), "erp_loc_a101": (2, "loaded", None, 2)}
+    assert deliver(erp_px_cat_g1v2=categories.select("cat", "id", "subcat", "maintenance"), erp_loc_a101=places.withColumn("cntry", F.lit(1))) == {
+        "erp_px_cat_g1v2": (10, "refused", "columns", 10), "erp_loc_a101": (4, "refused", "columns", 2)}
+    assert store.read("bronze", "erp_px_cat_g1v2").count() == 10
+
+
+def test_keys_survive_reloads_and_are_never_given_again(spark, store):
+    def load(number: int, ids: list) -> dict:
+        table = wh.assign_lasting_keys(store, spark.createDataFrame([(i,) for i in ids], "customer_id bigint"), number)
+        return {r["customer_id"]: (r["customer_key"], r["first_load"]) for r in table.collect()}
+
+    first = load(1, [30, 10, None, 10])
+    assert first == {10: (1, 1), 30: (2, 1)}
+    second = load(2, [20, 10, 5])  # 30 is missing now and keeps its key
+    assert second == first | {5: (3, 2), 20: (4, 2)}
+    version = store.latest("gold", "customer_keys").version
+    assert load(3, [10, 30]) == second and store.latest("gold", "customer_keys").version == version
