@@ -140,6 +140,14 @@ def remove_copies(spark: SparkSession) -> int:
     return len(paths)
 
 
+def remove_copy(df: DataFrame) -> None:
+    """Remove the copy that ``materialize`` returned as ``df``, once nothing reads it any more."""
+    made, files = _copies.get(), df.inputFiles()
+    for path in [p for p in made if files and p.rsplit("/", 1)[1] in files[0]]:
+        made.remove(path)
+        remove_folders(df.sparkSession, [path])
+
+
 def remove_folders(spark: SparkSession, paths: list[str]) -> None:
     """Delete folders or files that the caller has made in this run."""
     for path in paths:
