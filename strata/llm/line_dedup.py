@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.session import materialize
+from strata.session import materialize, remove_copy
 
 # Token frequencies are summed by hash in this many counters at any scale: they only order tokens.
 COUNTERS = 1 << 16
@@ -67,11 +67,16 @@ def repeated_lines(docs: DataFrame, threshold: int = 80, width: int = 5, id_col:
     kept = materialize(ranked.select(place.alias("place"), F.xxhash64("tokens").alias("set"), n.alias("n"), F.slice("tokens", 1, ahead).alias("first"))).where("n > 0")
     sets = materialize(kept.groupBy("set").agg(F.min("place").alias("place"), F.first("n").alias("n"), F.first("first").alias("first")))
 
+    places = materialize(kept.select("set", "place"))
+    remove_copy(kept)  # its tokens are in ``sets`` now
+
     by_token = Window.partitionBy("token")
     shared = (sets.select("set", F.posexplode("first").alias("at", "token"))
               .withColumns({"low": F.min("set").over(by_token), "high": F.max("set").over(by_token)})
               .where("low <> high").select("token", "set", "at"))
     shared = materialize(shared.join(sets.select("set", "place", "n"), "set"))
+    earliest = materialize(sets.select("set", F.col("place").alias("first_place")))
+    remove_copy(sets)
     tokens = _sets_of(shared, lines, width)
 
     removed = None
@@ -81,8 +86,8 @@ def repeated_lines(docs: DataFrame, threshold: int = 80, width: int = 5, id_col:
         shared = shared.join(found.select("set"), "set", "left_anti")
     near = removed.groupBy("set").agg(F.min("by").alias("by"))
     # Stored before the join, so that Spark can split the copies of a very common line.
-    first = materialize(sets.select("set", F.col("place").alias("first_place")).join(near, "set", "left"))
-    gone = (kept.select("set", "place").join(first, "set").where("by is not null or place <> first_place")
+    first = materialize(earliest.join(near, "set", "left"))
+    gone = (places.join(first, "set").where("by is not null or place <> first_place")
             .withColumn("first", F.when(F.col("place") == F.col("first_place"), F.col("by")).otherwise(F.col("first_place"))))
     return gone.select(F.col("place.doc").alias(id_col), "place.key", "place.line", F.col("first.doc").alias("first_id"), F.col("first.line").alias("first_line"))
 
