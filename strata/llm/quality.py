@@ -1,9 +1,9 @@
 """Text quality by weak supervision: rules vote or abstain, and their votes are weighed by estimated accuracies.
 
-No rule decides alone. Expectation-maximisation over the vote patterns of the whole corpus finds how often each rule
-votes each way on good and on bad texts, without labels; a text is kept if it is more likely good than bad. All steps are
-Spark expressions. The iterations run on one row for each pattern of votes, of which there are at most 3 to the power of
-the number of rules.
+Expectation-maximisation over the vote patterns of the whole corpus finds how often each rule votes each way on good and on
+bad texts, without labels; a text is kept if it is more likely good than bad. A bad vote of a rule that often blames good
+texts is outweighed by the good votes of others. All steps are Spark expressions. The iterations run on one row for each
+pattern of votes, of which there are at most 3 to the power of the number of rules.
 """
 
 from __future__ import annotations
@@ -15,17 +15,16 @@ from pyspark.sql import functions as F
 
 from strata.session import materialize
 
-# Name, condition for a vote that the text is bad, condition for a vote that it is good; neither: the rule abstains. The
-# absence of one fault says nothing about the others, so most rules have no good vote.
+# Name, condition for a vote that the text is bad, condition for a vote that it is good; neither: the rule abstains.
 RULES = [
-    ("symbols", "10 * n_symbols > n_words", "false"),
-    ("symbol_share", "20 * n_symbols > word_chars", "false"),
-    ("repetition", "10 * n_repeat_words > 4 * n_words", "false"),
-    ("repeated_lines", "2 * n_dup_lines > n_lines", "false"),
-    ("shouting", "10 * n_capitals > 4 * word_chars", "false"),
-    ("exclamation", "5 * n_exclamations > n_words", "false"),
-    ("word_length", "word_chars > 20 * n_words or word_chars < 2 * n_words", "false"),
-    ("prose", "n_words < 10", "100 * (n_symbols + n_exclamations) <= n_words and 3 * n_repeat_words <= n_words"),
+    ("symbols", "10 * n_symbols > n_words", "50 * n_symbols <= n_words"),
+    ("marks", "10 * n_marks > word_chars", "20 * n_marks <= word_chars"),
+    ("repetition", "10 * n_repeat_words > 3 * n_words", "10 * n_repeat_words <= n_words"),
+    ("repeated_lines", "5 * n_dup_lines > n_lines", "n_dup_lines = 0"),
+    ("shouting", "5 * n_capitals > word_chars", "20 * n_capitals <= word_chars"),
+    ("exclamation", "10 * n_exclamations > n_words", "50 * n_exclamations <= n_words"),
+    ("word_length", "word_chars > 7 * n_words or word_chars < 3 * n_words", "word_chars between 4 * n_words and 6 * n_words"),
+    ("line_length", "n_words < 12 * n_lines", "n_words <= 200 * n_lines"),
 ]
 WORD_GAP = r"[ \\x09-\\x0D]+"
 
@@ -45,6 +44,7 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .withColumns({"n_words": F.size("__words").cast("bigint"),
                           "word_chars": F.char_length(F.array_join("__words", "")).cast("bigint"),
                           "n_symbols": F.expr("regexp_count(__text, '[#*$%&|<>]')").cast("bigint"),
+                          "n_marks": F.expr("regexp_count(__text, '[^\\\\p{L}\\\\p{M}\\\\p{N}\\\\s]')").cast("bigint"),
                           "n_capitals": F.expr("regexp_count(__text, '\\\\p{Lu}')").cast("bigint"),
                           "n_exclamations": F.expr("regexp_count(__text, '!')").cast("bigint"),
                           "n_lines": F.size("__lines").cast("bigint"),
@@ -73,7 +73,7 @@ def _log_odds(prior: float, weights: dict[str, list[float]]) -> Column:
     return odds
 
 
-def fit_votes(patterns: DataFrame, iterations: int = 12) -> tuple[float, dict[str, list[float]]]:
+def fit_votes(patterns: DataFrame, iterations: int = 15) -> tuple[float, dict[str, list[float]]]:
     """Log odds of a good text and, for each rule and vote, the log of how much likelier good texts get that vote.
 
     ``patterns`` has the votes and a count ``n``. At first, texts with a bad vote count as probably bad and all others as
@@ -110,19 +110,19 @@ def judge_quality(docs: DataFrame, text_col: str = "text", least_probability: fl
     """``docs`` with the measures of ``text_measures``, ``base_failed``, ``quality`` and ``kept`` added.
 
     ``base_failed`` marks texts under 50 words or with over half of their words in repeated runs. ``quality`` is the estimated
-    probability of a good text, and ``kept`` holds where it reaches ``least_probability`` and the base check passed. Every row
-    gets a verdict: NULL and empty texts fail the base check. Columns of the same names are replaced; an empty table gives
-    no rows.
+    probability of a good text, and ``kept`` holds where it reaches ``least_probability`` and the base check passed. The rules'
+    accuracies are estimated on the texts that pass the base check, since only these are left to the rules. Every row gets a
+    verdict: NULL and empty texts fail the base check. Columns of the same names are replaced; an empty table gives no rows.
     """
     names = [name for name, _, _ in RULES]
-    added = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_exclamations", "n_lines", "n_dup_lines", "n_repeat_words"]
+    added = ["n_words", "word_chars", "n_symbols", "n_marks", "n_capitals", "n_exclamations", "n_lines", "n_dup_lines", "n_repeat_words"]
     clash = {*added, *names, "base_failed", "quality", "kept"} - {text_col}
     given = [c for c in docs.columns if c not in clash]
     measured = materialize(text_measures(docs.select(*[F.col(f"`{c}`") for c in given]), text_col)
                            .select(*[F.col(f"`{c}`") for c in given if c != text_col], *added))
-    patterns = materialize(measured.select(*_votes()).groupBy(*names).agg(F.count(F.lit(1)).alias("n")))
+    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    patterns = materialize(measured.where(~failed).select(*_votes()).groupBy(*names).agg(F.count(F.lit(1)).alias("n")))
     prior, weights = fit_votes(patterns)
     voted = measured.select("*", *_votes())
-    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     return (voted.withColumn("base_failed", failed).withColumn("quality", 1 / (1 + F.exp(-_log_odds(prior, weights))))
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least_probability)).drop(*names))

@@ -107,6 +107,19 @@ def test_quality_measures_and_verdicts(spark, docs, none):
     assert quality.judge_quality(docs).count() == docs.count() and quality.judge_quality(none).count() == 0
 
 
+def test_good_votes_outweigh_a_weak_bad_one(spark):
+    # Invented texts: symbols mark the bad ones, while short lines stand in good texts as well.
+    rng = random.Random(12)
+    plain = [" ".join(_words(rng, 90)) for _ in range(300)]
+    verses = ["\n".join(" ".join(_words(rng, 8)) for _ in range(10)) for _ in range(20)]
+    junk = [" ".join(w + "$$$" for w in _words(rng, 90)) for _ in range(20)]
+    broken = ["\n".join(" ".join(w + "$$$" for w in _words(rng, 8)) for _ in range(10)) for _ in range(5)]
+    df = spark.createDataFrame(list(enumerate(plain + verses + junk + broken)), "doc_id bigint, text string")
+    bad_votes = quality.text_measures(df).where("n_words < 12 * n_lines").count()
+    kept = {r.doc_id for r in quality.judge_quality(df).where("kept").collect()}
+    assert bad_votes == 25 and kept == set(range(320))
+
+
 def test_sources_stay_within_a_block_of_their_share(spark, docs, none):
     given = spark.createDataFrame([(k, "abc"[min(2, k % 7)]) for k in range(1400)], "doc_id bigint, source string")
     weights = {"a": 5.0, "b": 3.0, "c": 2.0}
