@@ -199,6 +199,31 @@ def test_page_text_on_pages_unlike_the_training_examples(spark):
     assert page_text.extract_text(df.limit(0)).count() == 0
 
 
+def test_page_text_without_an_article_element(spark):
+    # Invented pages that name none of their parts: menus and link lists of many words go, short blocks inside the text stay.
+    story = ["On ships", "Ships were made of wood for thousands of years, until iron became cheap enough to build with in large yards.",
+             "Few are left.", "Those that remain lie in museums, where people may walk on their decks and look into the dark rooms below."]
+    menu = "<ul><li><a href=1>Harbours of the whole wide world</a><li><a href=2>Sailors and their songs</a><li><a href=3>Maps</a></ul>"
+    more = "<div><a href=4>How to tie the seven best knots</a></div><div><a href=5>Lighthouses of the western coast</a></div><div>Imprint</div>"
+    pages = [f"<body>{menu}<h1>{story[0]}</h1>" + "".join(f"<{tag}>{t}</{tag}>" for t in story[1:]) + f"{more}</body>" for tag in ("p", "div")]
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id bigint, html string")
+    assert [r.text for r in page_text.extract_text(df).collect()] == ["\n\n".join(story)] * 2
+
+
+def test_page_text_keeps_inline_elements_in_their_paragraph(spark):
+    html = "<article><p>If <math><mi>x</mi></math> is <label>odd</label>, add one.</p><form><label>Name</label></form></article>"
+    df = spark.createDataFrame([(1, html)], "page_id bigint, html string")
+    assert page_text.extract_text(df).first().text == "If x is odd, add one."
+
+
+def test_the_tree_looks_at_links_and_neighbours(spark):
+    def asked(tree):
+        return set() if isinstance(tree, bool) else {page_text.FEATURES[tree[0]]} | asked(tree[2]) | asked(tree[3])
+
+    found = asked(page_text.train_tree(spark))
+    assert "link_density" in found and any(name.endswith(("_before", "_after")) for name in found)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(int(k), [float(x) for x in rng.normal(0, 0.2, 8)]) for k in range(90)]
