@@ -27,14 +27,13 @@ from pyspark.sql import functions as F
 from strata.llm.components import connected_components
 from strata.llm.tasks import map_batches
 from strata.llm.words import mix, shingle_sets, text_slices
-from strata.session import materialize
+from strata.session import materialize, remove_copy
 
 # Shingle frequencies are kept in this many counters whatever the input, for they only order shingles.
 SKETCH_BITS = 20
 SKETCH_CHUNKS = 64
 BLOCK_MEMBERS = 64
 _TOP = np.uint64(64 - SKETCH_BITS)
-_HALF = np.uint64(32)
 
 
 def _class_of(tokens: np.ndarray) -> int:
@@ -82,8 +81,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: int = 80, id_
     and wordless texts have no shingles, link with nothing and keep their own id. A NULL id stays NULL and is never a
     component's id unless the component has no other. Repeated rows come back repeated; other columns are ignored.
 
-    Sets are compared on 32-bit hashes of their shingles, so a pair's intersection is off by one with a chance of
-    about one in a million.
+    Sets are compared on 64-bit hashes of their shingles. Even for two texts of a million shingles each, the chance that the
+    intersection comes out too large is below one in ten million.
     """
     source = docs.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{id_col}`").cast("bigint").alias("doc"))
     spark = docs.sparkSession
@@ -105,21 +104,23 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: int = 80, id_
                      pa.array(firsts, pa.list_(pa.int64()))], names=["doc", "n", "class", "tokens"])
 
     described = materialize(map_batches(source, describe, "doc bigint, n bigint, class bigint, tokens array<bigint>"))
+    sized = materialize(described.select("doc", "n", "class"))
     links = _links(source.select("text"), described, width, threshold)
     labels = connected_components(links).withColumnRenamed("node", "class")
-    labelled = (described.where("n > 0").select("doc", "n", "class").join(labels, "class", "left")
+    labelled = (sized.where("n > 0").join(labels, "class", "left")
                 .select("doc", "n", F.coalesce("label", "class").alias("label")))
     smallest = labelled.groupBy("label").agg(F.min("doc").alias("component_id"))
     return (labelled.join(smallest, "label").select("doc", "n", "component_id")
-            .unionByName(described.where("n = 0").select("doc", "n", F.col("doc").alias("component_id")))
+            .unionByName(sized.where("n = 0").select("doc", "n", F.col("doc").alias("component_id")))
             .select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), "component_id"))
 
 
 def _links(texts: DataFrame, described: DataFrame, width: int, threshold: int) -> DataFrame:
-    """(a, b): enough pairs of similar classes to connect all that are similar."""
+    """(a, b): enough pairs of similar classes to connect all that are similar. ``described`` is removed after use."""
     ahead = described.where("n > 0").select("class", "n", F.size("tokens").alias("ahead"), F.explode("tokens").alias("token"))
     met = ahead.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     shared = materialize(ahead.join(met.select("token"), "token", "left_semi").distinct())
+    remove_copy(described)
     sets = _sets(texts, shared.select("class").distinct(), width)
 
     # The leader is the class with the fewest shingles of its own: what edited copies were made from.
@@ -158,7 +159,7 @@ def _links(texts: DataFrame, described: DataFrame, width: int, threshold: int) -
 
 
 def _sets(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
-    """(class, size, parity, set) of the given classes; a set is its sorted 32-bit hashes.
+    """(class, size, parity, set) of the given classes; a set is its sorted 64-bit hashes.
 
     ``parity`` tells for each of some buckets, half as many as shingles or more, whether it holds an odd number of them. Sets
     differ in at least as many shingles as in odd buckets, which rules out most pairs at a small part of the sets' size.
@@ -168,10 +169,9 @@ def _sets(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for _, part in text_slices(batch.column(0)):
                 sets = list(shingle_sets(part, width))
-                short = [(s >> _HALF).astype("<u4") for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([_parity(s) for s in short], pa.binary()), pa.array([s.tobytes() for s in short], pa.binary())],
+                     pa.array([_parity(s) for s in sets], pa.binary()), pa.array([s.astype("<u8").tobytes() for s in sets], pa.binary())],
                     names=["class", "size", "parity", "set"])
 
     packed = map_batches(texts, pack, "class bigint, size bigint, parity binary, set binary").dropDuplicates(["class"])
@@ -182,7 +182,7 @@ def _parity(tokens: np.ndarray) -> bytes:
     buckets = 64
     while 2 * buckets < len(tokens):
         buckets *= 2
-    return np.packbits((np.bincount(tokens % buckets, minlength=buckets) & 1).astype(np.uint8), bitorder="little").tobytes()
+    return np.packbits((np.bincount((tokens % np.uint64(buckets)).astype(np.int64), minlength=buckets) & 1).astype(np.uint8), bitorder="little").tobytes()
 
 
 def _least_difference(a: bytes, b: bytes) -> int:
@@ -196,14 +196,14 @@ def _unions(sets: DataFrame) -> DataFrame:
     """(block, tokens): the union of the sets of each block, which has about ``BLOCK_MEMBERS`` of them."""
 
     def unite(table: pa.Table) -> pa.Table:
-        tokens = np.unique(np.frombuffer(b"".join(table.column("set").to_pylist()), "<u4"))
+        tokens = np.unique(np.frombuffer(b"".join(table.column("set").to_pylist()), "<u8"))
         return pa.table({"block": table.column("block").slice(0, 1), "tokens": pa.array([tokens.tobytes()], pa.binary())})
 
     return sets.select("block", "set").groupBy("block").applyInArrow(unite, "block bigint, tokens binary")
 
 
 def _common(a: bytes, b: bytes) -> int:
-    both = np.concatenate([np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")])
+    both = np.concatenate([np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")])
     both.sort()
     return int((both[1:] == both[:-1]).sum())
 
@@ -213,12 +213,12 @@ def _bounded(near: DataFrame, sets: DataFrame, unions: DataFrame, threshold: int
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [100 * _common(s, t) >= threshold * (len(s) // 4)
+            good = [100 * _common(s, t) >= threshold * (len(s) // 8)
                     for s, t in zip(batch.column("set").to_pylist(), batch.column("tokens").to_pylist())]
             yield batch.select(["class", "n", "block"]).filter(pa.array(good, pa.bool_()))
 
     both = (near.join(sets, "class").join(unions, "block")
-            .select("class", (F.octet_length("set") / 4).cast("bigint").alias("n"), "block", "set", "tokens"))
+            .select("class", (F.octet_length("set") / 8).cast("bigint").alias("n"), "block", "set", "tokens"))
     return map_batches(both, keep, "class bigint, n bigint, block bigint")
 
 
@@ -230,7 +230,7 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
             good = []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
                 both = _common(x, y)
-                good.append(100 * both >= threshold * ((len(x) + len(y)) // 4 - both))
+                good.append(100 * both >= threshold * ((len(x) + len(y)) // 8 - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     def may_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
