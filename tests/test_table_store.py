@@ -129,21 +129,41 @@ def test_stopped_refresh_rerun_matches_uninterrupted_run(spark, tmp_path, data_d
 
 
 class _ClusterView:
-    """The test session seen as if its master were a cluster manager."""
+    """The test session seen as if its master were a cluster manager; tasks write to ``their_disk`` if it is given."""
 
-    def __init__(self, spark):
+    def __init__(self, spark, their_disk=None):
         self._spark = spark
-        self.sparkContext = SimpleNamespace(master="spark://cluster:7077")
+        self._their_disk = their_disk
+        self.sparkContext = SimpleNamespace(master="spark://cluster:7077", applicationId=f"app-{their_disk}", defaultParallelism=4)
         self._jvm = spark._jvm
         self._jsc = spark._jsc
+        self.read = spark.read
+
+    def range(self, *args):
+        rows = self._spark.range(*args)
+        if self._their_disk is None:
+            return rows
+
+        def write(path):
+            rows.write.parquet(f"{self._their_disk}/{path.rsplit('/', 1)[1]}")
+            rows.limit(0).write.parquet(path)  # the driver's own folder gets no rows
+
+        return SimpleNamespace(write=SimpleNamespace(parquet=write))
 
 
 def test_local_disk_is_refused_on_a_cluster(spark, tmp_path):
     assert require_shared(spark, str(tmp_path), "scratch") == str(tmp_path)
+    apart = _ClusterView(spark, their_disk=tmp_path / "other_machine")
     with pytest.raises(ValueError, match="shared storage"):
-        require_shared(_ClusterView(spark), f"file:{tmp_path}", "the checkpoint folder")
+        require_shared(apart, f"file:{tmp_path}", "the checkpoint folder")
     with pytest.raises(ValueError, match="shared storage"):
-        require_shared(_ClusterView(spark), str(tmp_path), "the warehouse location")
+        require_shared(apart, str(tmp_path), "the warehouse location")
+
+
+def test_a_mounted_folder_that_all_machines_share_is_accepted_on_a_cluster(spark, tmp_path):
+    for path in (f"file:{tmp_path}", str(tmp_path)):
+        assert require_shared(_ClusterView(spark), path, "the checkpoint folder") == path
+    assert not list(tmp_path.iterdir())
 
 
 def test_load_log_records_every_table_write_and_failures(spark, tmp_path, data_dir):
