@@ -13,6 +13,9 @@ linked documents form components. The join runs in these steps:
 
 Every pair that reaches the threshold lies in one group or passes the bound, so no link between different texts is
 lost, while pairs inside a group need not be formed.
+
+Whole sets take more room than the texts. Parities, a hundredth of their size, rule out most pairs first, and sets are then
+made only for the classes that are still to be compared.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ from strata.session import materialize, remove_copy
 SKETCH_BITS = 20
 SKETCH_CHUNKS = 64
 BLOCK_MEMBERS = 64
+# Tasks look up in this many bits whether a class is wanted; a few others pass, which a join then drops.
+MARKS = 1 << 24
 _TOP = np.uint64(64 - SKETCH_BITS)
 
 
@@ -97,13 +102,13 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: int = 80, id_
                 for tokens in shingle_sets(texts, width):
                     order = np.lexsort((tokens, common.value[(tokens >> _TOP).astype(np.int64)]))
                     ahead = len(tokens) - -(-threshold * len(tokens) // 100) + 1 if len(tokens) else 0
-                    rows.append((len(tokens), _class_of(tokens), tokens[order[:ahead]].view(np.int64)))
-                sizes, classes, firsts = zip(*rows)
+                    rows.append((len(tokens), _class_of(tokens), _parity(tokens), tokens[order[:ahead]].view(np.int64)))
+                sizes, classes, parities, firsts = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).slice(start, len(rows)), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                     pa.array(firsts, pa.list_(pa.int64()))], names=["doc", "n", "class", "tokens"])
+                     pa.array(parities, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))], names=["doc", "n", "class", "parity", "tokens"])
 
-    described = materialize(map_batches(source, describe, "doc bigint, n bigint, class bigint, tokens array<bigint>"))
+    described = materialize(map_batches(source, describe, "doc bigint, n bigint, class bigint, parity binary, tokens array<bigint>"))
     sized = materialize(described.select("doc", "n", "class"))
     links = _links(source.select("text"), described, width, threshold)
     labels = connected_components(links).withColumnRenamed("node", "class")
@@ -120,8 +125,8 @@ def _links(texts: DataFrame, described: DataFrame, width: int, threshold: int) -
     ahead = described.where("n > 0").select("class", "n", F.size("tokens").alias("ahead"), F.explode("tokens").alias("token"))
     met = ahead.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     shared = materialize(ahead.join(met.select("token"), "token", "left_semi").distinct())
+    parities = materialize(described.where("n > 0").select("class", "n", "parity").dropDuplicates(["class"]))
     remove_copy(described)
-    sets = _sets(texts, shared.select("class").distinct(), width)
 
     # The leader is the class with the fewest shingles of its own: what edited copies were made from.
     own = shared.groupBy("class").agg((F.first("ahead") - F.count(F.lit(1))).alias("own"))
@@ -130,7 +135,10 @@ def _links(texts: DataFrame, described: DataFrame, width: int, threshold: int) -
     stars = (ranked.join(leaders, "token")
              .select(F.col("lead.class").alias("a"), F.col("class").alias("b"), F.col("lead.n").alias("na"), F.col("n").alias("nb"))
              .where(f"a <> b and 100 * least(na, nb) >= {threshold} * greatest(na, nb)").select("a", "b").distinct())
+    stars = _likely(stars, parities, threshold)
+    sets = _sets(texts, _ends(stars), width)
     links = materialize(similar(stars, sets, threshold))
+    remove_copy(sets)
 
     groups = connected_components(links).withColumnRenamed("node", "class")
     placed = ranked.select("token", "class", "n").join(groups, "class", "left").withColumn("label", F.coalesce("label", "class"))
@@ -141,44 +149,61 @@ def _links(texts: DataFrame, described: DataFrame, width: int, threshold: int) -
     members = materialize(members.withColumn("block", F.xxhash64("label", F.pmod(F.xxhash64("class"), "blocks"))))
     blocks = materialize(members.groupBy("block").agg(F.first("label").alias("of"), F.min("n").alias("least"), F.max("n").alias("most"),
                                                       F.count(F.lit(1)).alias("held")))
-    several = members.select("class", "block").join(blocks.where("held > 1").select("block"), "block")
-    unions = materialize(_unions(several.join(sets.select("class", "set"), "class")))
-
     rows = placed.select("token", "class").join(members.select("class", "block"), "class").select("token", "block").distinct()
     near = (placed.join(rows.join(blocks, "block"), "token").where(
         f"label > of and 100 * most >= {threshold} * n and 100 * n >= {threshold} * least")
         .select("class", "n", "block", "held").distinct())
     near = materialize(near)
-    # A block of one member needs no bound of its own: comparing the pair costs no more.
-    opened = near.where("held = 1").drop("held").unionByName(
-        _bounded(near.where("held > 1").select("class", "block"), sets.select("class", "set"), unions, threshold))
     inside = members.select(F.col("class").alias("b"), "block", F.col("n").alias("nb"))
-    pairs = (opened.join(inside, "block").where(f"100 * least(n, nb) >= {threshold} * greatest(n, nb)")
-             .select(F.col("class").alias("a"), "b"))
-    return links.union(similar(pairs, sets, threshold))
 
+    def likely(opened: DataFrame) -> DataFrame:
+        pairs = (opened.join(inside, "block").where(f"100 * least(n, nb) >= {threshold} * greatest(n, nb)")
+                 .select(F.col("class").alias("a"), "b"))
+        return _likely(pairs, parities, threshold)
 
-def _sets(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
-    """(class, size, parity, set) of the given classes; a set is its sorted 64-bit hashes.
+    # A block of one member needs no bound of its own: comparing the pair costs no more.
+    alone = likely(near.where("held = 1"))
+    bounded = near.where("held > 1").select("class", "block")
+    several = members.select("class", "block").join(bounded.select("block").distinct(), "block")
+    sets = _sets(texts, _ends(alone).union(bounded.select("class")).union(several.select("class")).distinct(), width)
+    unions = materialize(_unions(several.join(sets, "class")))
+    opened = likely(_bounded(bounded, sets, unions, threshold))
+    return links.union(similar(alone.union(opened), sets, threshold))
 
-    ``parity`` tells for each of some buckets, half as many as shingles or more, whether it holds an odd number of them. Sets
-    differ in at least as many shingles as in odd buckets, which rules out most pairs at a small part of the sets' size.
-    """
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The classes in pairs (a, b), each once."""
+    return pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+
+
+def _sets(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """(class, set) of the given classes, made again from the texts; a set is its sorted 64-bit hashes."""
+    classes = materialize(classes)
+    slot = F.pmod("class", F.lit(MARKS)) + 1
+    marked = np.zeros(MARKS // 8, np.uint8)
+    for row in classes.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect():
+        part = np.frombuffer(row.bits, np.uint8)
+        marked[(row.part - 1) * len(part):row.part * len(part)] = part
+    wanted = texts.sparkSession.sparkContext.broadcast(marked)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in text_slices(batch.column(0)):
-                sets = list(shingle_sets(part, width))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([_parity(s) for s in sets], pa.binary()), pa.array([s.astype("<u8").tobytes() for s in sets], pa.binary())],
-                    names=["class", "size", "parity", "set"])
+                found = [(c, s.astype("<u8").tobytes()) for s in shingle_sets(part, width)
+                         if wanted.value[(c := _class_of(s)) % MARKS >> 3] >> (c & 7) & 1]
+                yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())],
+                                                 names=["class", "set"])
 
-    packed = map_batches(texts, pack, "class bigint, size bigint, parity binary, set binary").dropDuplicates(["class"])
+    packed = map_batches(texts, pack, "class bigint, set binary").dropDuplicates(["class"])
     return materialize(packed.join(classes, "class", "left_semi"))
 
 
 def _parity(tokens: np.ndarray) -> bytes:
+    """Whether each of some buckets, half as many as shingles or more, holds an odd number of them.
+
+    Sets differ in at least as many shingles as in odd buckets, which rules out most pairs at a small part of the sets' size.
+    """
     buckets = 64
     while 2 * buckets < len(tokens):
         buckets *= 2
@@ -222,6 +247,20 @@ def _bounded(near: DataFrame, sets: DataFrame, unions: DataFrame, threshold: int
     return map_batches(both, keep, "class bigint, n bigint, block bigint")
 
 
+def _likely(pairs: DataFrame, parities: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) of classes whose parities allow the threshold."""
+
+    def may_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [(100 + threshold) * _least_difference(x, y) <= (100 - threshold) * n
+                    for x, y, n in zip(*[batch.column(c).to_pylist() for c in ("x", "y", "n")])]
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    light = [parities.select(F.col("class").alias(c), F.col("parity").alias(p), F.col("n").alias(f"n{p}")) for c, p in (("a", "x"), ("b", "y"))]
+    both = pairs.join(light[0], "a").join(light[1], "b").select("a", "b", "x", "y", (F.col("nx") + F.col("ny")).alias("n"))
+    return materialize(map_batches(both, may_reach, "a bigint, b bigint"))
+
+
 def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) of classes whose sets reach the threshold."""
 
@@ -233,15 +272,6 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
                 good.append(100 * both >= threshold * ((len(x) + len(y)) // 8 - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    def may_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = [(100 + threshold) * _least_difference(x, y) <= (100 - threshold) * n
-                    for x, y, n in zip(*[batch.column(c).to_pylist() for c in ("x", "y", "n")])]
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    light = [sets.select(F.col("class").alias(c), F.col("parity").alias(p), F.col("size").alias(f"n{p}")) for c, p in (("a", "x"), ("b", "y"))]
-    likely = pairs.join(light[0], "a").join(light[1], "b").select("a", "b", "x", "y", (F.col("nx") + F.col("ny")).alias("n"))
-    pairs = materialize(map_batches(likely, may_reach, "a bigint, b bigint"))
     both = (pairs.join(sets.select(F.col("class").alias("a"), F.col("set").alias("x")), "a")
             .join(sets.select(F.col("class").alias("b"), F.col("set").alias("y")), "b").select("a", "b", "x", "y"))
     return map_batches(both, keep, "a bigint, b bigint")

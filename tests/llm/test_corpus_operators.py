@@ -96,6 +96,20 @@ def test_components_equal_brute_force(docs, rows, none):
     assert shingle_join.jaccard_components(none).count() == 0
 
 
+def test_whole_sets_are_made_only_for_texts_still_to_be_compared(spark, monkeypatch):
+    draw = random.Random(5)
+    words = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(n)) for n in [60] * 8 + [200] * 40]
+    texts = [f"{words[k % 8]} {own}" for k, own in enumerate(words[8:])]  # five texts each share a passage
+    texts.append(texts[3] + " and more")  # the only one that is similar to another
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    compared = []
+    similar = shingle_join.similar
+    monkeypatch.setattr(shingle_join, "similar", lambda pairs, sets, least: compared.append(sets.count()) or similar(pairs, sets, least))
+    found = {r.doc_id: r.component_id for r in shingle_join.jaccard_components(docs, 4, 85).collect()}
+    assert found == {k: 3 if k == 40 else k for k in range(41)}
+    assert compared and max(compared) <= 6  # the similar pair and the four that share its passage
+
+
 def test_quality_measures_and_verdicts(spark, docs, none):
     rng = random.Random(2)
     good = [(k, " ".join(_words(rng, 80)) + ".") for k in range(60)]
