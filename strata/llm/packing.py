@@ -54,13 +54,16 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-def project(ids: np.ndarray) -> list[int]:
-    """A document's point: the hashed sum of its tokens' random directions, scaled by its length."""
-    if not len(ids):
-        return [1 << (BITS - 1)] * AXES
-    spread = mix(ids.astype(np.uint64) + np.uint64(1))
-    sums = [float(((spread >> np.uint64(16 * k)) & np.uint64(0xFFFF)).sum()) / len(ids) / 65535 for k in range(AXES)]
-    return [min((1 << BITS) - 1, max(0, int(((s - 0.5) * 4 + 0.5) * (1 << BITS)))) for s in sums]
+def project(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A point for each document: the hashed sum of its tokens' random directions, scaled by its length."""
+    spread, sizes = mix(ids.astype(np.uint64) + np.uint64(1)), np.diff(offsets)
+    points = np.empty((len(sizes), AXES), np.int64)
+    for k in range(AXES):
+        sums = np.append(0, np.cumsum(((spread >> np.uint64(16 * k)) & np.uint64(0xFFFF)).astype(np.int64)))[offsets]
+        means = np.diff(sums) / np.maximum(sizes, 1) / 65535
+        points[:, k] = np.clip(((means - 0.5) * 4 + 0.5) * (1 << BITS), 0, (1 << BITS) - 1)
+    points[sizes == 0] = 1 << (BITS - 1)
+    return points
 
 
 def pack(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int = 2, id_col: str = "doc_id",
@@ -83,16 +86,19 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, row = encoder(spec.value), TaskContext.get().partitionId() << 40
         for batch in batches:
-            for start, texts in text_slices(batch.column(1), 1 << 20):
-                ids = [np.append(i, np.uint32(end_id)).astype("<u4") for i in tokens.ids(texts.to_pylist())]
-                keys = hilbert_keys(np.array([project(i[:-1]) for i in ids]))
-                small = max(int(i.max()) for i in ids) < 1 << 16
+            for start, texts in text_slices(batch.column(1), 2 << 20):
+                ids, offsets = tokens.ids(texts)
+                keys = hilbert_keys(project(ids, offsets))
+                ids = np.insert(ids, offsets[1:], end_id)
+                offsets = offsets + np.arange(len(offsets))
+                packed = ids.astype("<u2" if ids.max() < 1 << 16 else "<u4")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(row, row + len(ids)), pa.int64()), batch.column(0).slice(start, len(ids)), batch.column(2).slice(start, len(ids)),
-                     pa.array([len(i) for i in ids], pa.int64()), pa.array(keys, pa.int64()),
-                     pa.array([(i.astype("<u2") if small else i).tobytes() for i in ids], pa.binary())],
+                    [pa.array(range(row, row + len(texts)), pa.int64()), batch.column(0).slice(start, len(texts)),
+                     batch.column(2).slice(start, len(texts)), pa.array(np.diff(offsets)), pa.array(keys),
+                     pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((offsets * packed.itemsize).astype(np.int32)),
+                                                                     pa.py_buffer(packed)])],
                     names=["row", "doc", "lead", "doc_tokens", "curve", "ids"])
-                row += len(ids)
+                row += len(texts)
 
     lead = F.lit(0) if lead_col is None else F.col(f"`{lead_col}`")
     texts = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc"), F.col(f"`{text_col}`").alias("text"), lead.cast("bigint").alias("lead"))

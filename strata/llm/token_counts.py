@@ -10,6 +10,7 @@ import hashlib
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, text_col
         tokens = encoder(spec.value)
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
-                counts = [len(ids) for ids in tokens.ids(texts.to_pylist())]
+                counts = np.diff(tokens.ids(texts)[1])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([version] * len(counts)), batch.column(0).slice(start, len(counts)),
                      pa.array(counts, pa.int64())], names=CACHE_SCHEMA.names)

@@ -43,17 +43,40 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         start = stop
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order, and offsets: text i has words [offsets[i], offsets[i + 1])."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts with eight zeros behind them, and offsets: text i has bytes [offsets[i], offsets[i + 1])."""
     bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     size = int(bounds[-1] - bounds[0])
+    data = np.zeros(size + 8, dtype=np.uint8)
+    if size:
+        data[:size] = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[bounds[0]:bounds[-1]]
+    return data, bounds - bounds[0]
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte ranges [start, stop), read eight bytes at a time; ``data`` is as ``text_bytes`` returns it."""
+    eight = np.ndarray(shape=(len(data) - 7,), dtype="<u8", buffer=data.data, strides=(1,))
+    left = stops - starts
+    hashes = left.astype(np.uint64) * _MUL
+    at, rest = np.arange(len(starts)), left
+    place = starts
+    while len(at):
+        short = np.minimum(rest, 8).astype(np.uint64)
+        part = eight[place] & (_FULL >> (np.uint64(64) - short * np.uint64(8)))
+        hashes[at] = mix(hashes[at] ^ part)
+        more = rest > 8
+        at, place, rest = at[more], place[more] + 8, rest[more] - 8
+    return hashes
+
+
+def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words in order, and offsets: text i has words [offsets[i], offsets[i + 1])."""
+    data, bounds = text_bytes(texts)
+    size = int(bounds[-1])
     if not size:
         return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    data = np.zeros(size + 8, dtype=np.uint8)  # the tail lets the last word be read eight bytes at a time
-    data[:size] = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[bounds[0]:bounds[-1]]
     if lower:
         data = _LOWER[data]
-    bounds = bounds - bounds[0]
     word = _IS_WORD[data[:size]]
     edge = np.zeros(size + 1, dtype=bool)
     edge[bounds] = True
@@ -61,18 +84,7 @@ def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
     first[1:] &= ~word[:-1] | edge[1:size]
     last[:-1] &= ~word[1:] | edge[1:size]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    eight = np.ndarray(shape=(size + 1,), dtype="<u8", buffer=data.data, strides=(1,))
-    left = stops - starts
-    hashes = left.astype(np.uint64) * _MUL
-    at, rest = np.arange(len(starts)), left
-    place = starts
-    while len(at):
-        short = np.minimum(rest, 8).astype(np.uint64)
-        part = eight[place] & (_FULL >> (np.uint64(64) - short * np.uint64(8)))
-        hashes[at] = mix(hashes[at] ^ part)
-        more = rest > 8
-        at, place, rest = at[more], place[more] + 8, rest[more] - 8
-    return hashes, np.searchsorted(starts, bounds).astype(np.int64)
+    return hash_spans(data, starts, stops), np.searchsorted(starts, bounds).astype(np.int64)
 
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:

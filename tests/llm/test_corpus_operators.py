@@ -11,12 +11,14 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import line_dedup, mixing, packing, page_text, passages, quality, shingle_join, token_counts, vector_search, warc
+from strata.llm import encode, line_dedup, mixing, packing, page_text, passages, quality, shingle_join, token_counts, vector_search, warc
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 DOCS = "doc_id bigint, text string, source string, seed string, n int"
@@ -76,6 +78,21 @@ def test_token_counts_equal_the_library_and_are_cached(spark, docs, rows, none,
     assert token_counts.count_tokens(none, file, cache).count() == 0
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_many_texts_are_encoded_at_once_and_each_piece_only_once(file, monkeypatch):
+    # Made up for this test: every kind of white space, and a special string inside a text.
+    from tokenizers import Tokenizer
+
+    gaps = ["\n", " \n", "\x85", "\xa0", "\u2003 ", "\u3000", "\t\t", "  "]
+    texts = ["", " ", *[f"é{gap}Tea, it's 12{gap}é{gap}" for gap in gaps], "a <|endoftext|> b", "x" * 3000]
+    library = Tokenizer.from_file(_tokenizer(file))
+    encoder = encode.PieceEncoder(Path(_tokenizer(file)).read_text(encoding="utf-8"))
+    for _ in range(2):
+        ids, ends = encoder.ids(pa.array(texts * 3, pa.large_string()))
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [library.encode(t, add_special_tokens=False).ids for t in texts] * 3
+        monkeypatch.setattr(encoder, "_encode", lambda pieces: [] if not pieces else pytest.fail("encoded again"))
+
+
 def test_components_equal_brute_force(docs, rows, none):
     sets = [_shingles(r[1], 4) for r in rows]
     parent = list(range(len(rows)))
