@@ -131,6 +131,7 @@ def _links(texts: DataFrame, described: DataFrame, width: int, threshold: int) -
     # The leader is the class with the fewest shingles of its own: what edited copies were made from.
     own = shared.groupBy("class").agg((F.first("ahead") - F.count(F.lit(1))).alias("own"))
     ranked = materialize(shared.join(own, "class"))
+    remove_copy(shared)
     leaders = ranked.groupBy("token").agg(F.min(F.struct("own", "class", "n")).alias("lead"))
     stars = (ranked.join(leaders, "token")
              .select(F.col("lead.class").alias("a"), F.col("class").alias("b"), F.col("lead.n").alias("na"), F.col("n").alias("nb"))
@@ -144,6 +145,7 @@ def _links(texts: DataFrame, described: DataFrame, width: int, threshold: int) -
     placed = ranked.select("token", "class", "n").join(groups, "class", "left").withColumn("label", F.coalesce("label", "class"))
     apart = placed.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     placed = materialize(placed.join(apart.select("token"), "token", "left_semi"))
+    remove_copy(ranked)
     members = placed.select("class", "n", "label").distinct()
     members = members.join(members.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("blocks")), "label")
     members = materialize(members.withColumn("block", F.xxhash64("label", F.pmod(F.xxhash64("class"), "blocks"))))
@@ -154,20 +156,15 @@ def _links(texts: DataFrame, described: DataFrame, width: int, threshold: int) -
         f"label > of and 100 * most >= {threshold} * n and 100 * n >= {threshold} * least")
         .select("class", "n", "block", "held").distinct())
     near = materialize(near)
-    inside = members.select(F.col("class").alias("b"), "block", F.col("n").alias("nb"))
-
-    def likely(opened: DataFrame) -> DataFrame:
-        pairs = (opened.join(inside, "block").where(f"100 * least(n, nb) >= {threshold} * greatest(n, nb)")
-                 .select(F.col("class").alias("a"), "b"))
-        return _likely(pairs, parities, threshold)
+    remove_copy(placed)
 
     # A block of one member needs no bound of its own: comparing the pair costs no more.
-    alone = likely(near.where("held = 1"))
+    alone = _likely_members(near.where("held = 1"), members, parities, threshold)
     bounded = near.where("held > 1").select("class", "block")
     several = members.select("class", "block").join(bounded.select("block").distinct(), "block")
     sets = _sets(texts, _ends(alone).union(bounded.select("class")).union(several.select("class")).distinct(), width)
     unions = materialize(_unions(several.join(sets, "class")))
-    opened = likely(_bounded(bounded, sets, unions, threshold))
+    opened = _likely_members(_bounded(bounded, sets, unions, threshold), members, parities, threshold)
     return links.union(similar(alone.union(opened), sets, threshold))
 
 
@@ -261,6 +258,25 @@ def _likely(pairs: DataFrame, parities: DataFrame, threshold: int) -> DataFrame:
     return materialize(map_batches(both, may_reach, "a bigint, b bigint"))
 
 
+def _likely_members(opened: DataFrame, members: DataFrame, parities: DataFrame, threshold: int) -> DataFrame:
+    """(a, b): the classes of ``opened`` (class, n, block) with the members of their block whose sizes and parities allow the threshold.
+
+    A block's parities travel as one row, so pairs that are ruled out are never rows.
+    """
+
+    def may_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [(a, m["class"]) for a, n, x, held in zip(*[batch.column(c).to_pylist() for c in ("class", "n", "parity", "held")]) for m in held
+                     if 100 * min(n, m["n"]) >= threshold * max(n, m["n"])
+                     and (100 + threshold) * _least_difference(x, m["parity"]) <= (100 - threshold) * (n + m["n"])]
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    known = parities.select("class", "parity")
+    blocks = members.join(known, "class").groupBy("block").agg(F.collect_list(F.struct("class", "n", "parity")).alias("held"))
+    both = opened.select("class", "n", "block").join(known, "class").join(blocks, "block").select("class", "n", "parity", "held")
+    return materialize(map_batches(both, may_reach, "a bigint, b bigint"))
+
+
 def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) of classes whose sets reach the threshold."""
 

@@ -127,6 +127,22 @@ def test_whole_sets_are_made_only_for_texts_still_to_be_compared(spark, monkeypa
     assert compared and max(compared) <= 6  # the similar pair and the four that share its passage
 
 
+def test_pairs_that_parities_rule_out_are_never_rows(spark):
+    rng = np.random.default_rng(7)
+    whole = [rng.integers(0, 2**63, 100, np.uint64) for _ in range(40)]  # class 0 is like 1, which lacks 5 of its shingles
+    whole[1] = whole[0][5:]
+    parities = spark.createDataFrame([(k, bytearray(shingle_join._parity(w))) for k, w in enumerate(whole)], "class bigint, parity binary")
+    members = spark.createDataFrame([(k, len(w), 7) for k, w in enumerate(whole) if k], "class bigint, n bigint, block bigint")
+    opened = spark.createDataFrame([(0, 100, 7)], "class bigint, n bigint, block bigint")
+    joined = Counter()
+    run, shingle_join.map_batches = shingle_join.map_batches, lambda df, *rest: joined.update(rows=df.count()) or run(df, *rest)
+    try:
+        found = shingle_join._likely_members(opened, members, parities, 85).collect()
+    finally:
+        shingle_join.map_batches = run
+    assert [tuple(r) for r in found] == [(0, 1)] and joined["rows"] == 1
+
+
 def test_quality_measures_and_verdicts(spark, docs, none):
     rng = random.Random(2)
     good = [(k, " ".join(_words(rng, 80)) + ".") for k in range(60)]
