@@ -142,29 +142,32 @@ def _links(texts: DataFrame, described: DataFrame, width: int, threshold: int) -
     remove_copy(sets)
 
     groups = connected_components(links).withColumnRenamed("node", "class")
-    placed = ranked.select("token", "class", "n").join(groups, "class", "left").withColumn("label", F.coalesce("label", "class"))
-    apart = placed.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    placed = materialize(placed.join(apart.select("token"), "token", "left_semi"))
+    blocks = groups.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("blocks"))
+    groups = groups.join(blocks, "label").select("class", "label", F.xxhash64("label", F.pmod(F.xxhash64("class"), "blocks")).alias("block"))
+    placed = materialize(ranked.join(groups, "class", "left").select(
+        "token", "class", "n", F.coalesce("label", "class").alias("label"), F.coalesce("block", F.xxhash64("class")).alias("block")))
     remove_copy(ranked)
-    members = placed.select("class", "n", "label").distinct()
-    members = members.join(members.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("blocks")), "label")
-    members = materialize(members.withColumn("block", F.xxhash64("label", F.pmod(F.xxhash64("class"), "blocks"))))
-    blocks = materialize(members.groupBy("block").agg(F.first("label").alias("of"), F.min("n").alias("least"), F.max("n").alias("most"),
-                                                      F.count(F.lit(1)).alias("held")))
-    rows = placed.select("token", "class").join(members.select("class", "block"), "class").select("token", "block").distinct()
-    near = (placed.join(rows.join(blocks, "block"), "token").where(
-        f"label > of and 100 * most >= {threshold} * n and 100 * n >= {threshold} * least")
-        .select("class", "n", "block", "held").distinct())
-    near = materialize(near)
+    apart = placed.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    across = materialize(placed.join(apart.select("token"), "token", "left_semi"))
     remove_copy(placed)
-
+    members = materialize(across.select("class", "n", "block").distinct())
+    rows = across.groupBy("token", "block").agg(F.first("label").alias("of"), F.min("n").alias("least"), F.max("n").alias("most"))
+    near = materialize(across.drop("block").join(rows, "token").where(
+        f"label > of and 100 * most >= {threshold} * n and 100 * n >= {threshold} * least").select("class", "n", "block").distinct())
+    remove_copy(across)
+
+    # Parities go first, so whole sets are made and moved only for classes and blocks that they leave.
+    held = members.groupBy("block").agg(F.count(F.lit(1)).alias("held"))
+    likely = materialize(_likely_members(near, members, parities, threshold)
+                         .join(members.select(F.col("class").alias("b"), "block"), "b").join(held, "block"))
     # A block of one member needs no bound of its own: comparing the pair costs no more.
-    alone = _likely_members(near.where("held = 1"), members, parities, threshold)
-    bounded = near.where("held > 1").select("class", "block")
+    alone = likely.where("held = 1").select("a", "b")
+    bounded = likely.where("held > 1").select(F.col("a").alias("class"), "block").distinct()
     several = members.select("class", "block").join(bounded.select("block").distinct(), "block")
     sets = _sets(texts, _ends(alone).union(bounded.select("class")).union(several.select("class")).distinct(), width)
     unions = materialize(_unions(several.join(sets, "class")))
-    opened = _likely_members(_bounded(bounded, sets, unions, threshold), members, parities, threshold)
+    opened = _bounded(bounded, sets, unions, threshold).withColumnRenamed("class", "a")
+    opened = likely.where("held > 1").join(opened, ["a", "block"], "left_semi").select("a", "b")
     return links.union(similar(alone.union(opened), sets, threshold))
 
 
@@ -231,17 +234,16 @@ def _common(a: bytes, b: bytes) -> int:
 
 
 def _bounded(near: DataFrame, sets: DataFrame, unions: DataFrame, threshold: int) -> DataFrame:
-    """(class, n, block) where the block's union holds enough of the class for a link to one of its members."""
+    """(class, block) where the block's union holds enough of the class for a link to one of its members."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = [100 * _common(s, t) >= threshold * (len(s) // 8)
                     for s, t in zip(batch.column("set").to_pylist(), batch.column("tokens").to_pylist())]
-            yield batch.select(["class", "n", "block"]).filter(pa.array(good, pa.bool_()))
+            yield batch.select(["class", "block"]).filter(pa.array(good, pa.bool_()))
 
-    both = (near.join(sets, "class").join(unions, "block")
-            .select("class", (F.octet_length("set") / 8).cast("bigint").alias("n"), "block", "set", "tokens"))
-    return map_batches(both, keep, "class bigint, n bigint, block bigint")
+    both = near.join(sets, "class").join(unions, "block").select("class", "block", "set", "tokens")
+    return map_batches(both, keep, "class bigint, block bigint")
 
 
 def _likely(pairs: DataFrame, parities: DataFrame, threshold: int) -> DataFrame:
@@ -258,22 +260,22 @@ def _likely(pairs: DataFrame, parities: DataFrame, threshold: int) -> DataFrame:
     return materialize(map_batches(both, may_reach, "a bigint, b bigint"))
 
 
-def _likely_members(opened: DataFrame, members: DataFrame, parities: DataFrame, threshold: int) -> DataFrame:
-    """(a, b): the classes of ``opened`` (class, n, block) with the members of their block whose sizes and parities allow the threshold.
+def _likely_members(near: DataFrame, members: DataFrame, parities: DataFrame, threshold: int) -> DataFrame:
+    """(a, b): the classes of ``near`` (class, n, block) with the members of their block whose sizes and parities allow the threshold.
 
     A block's parities travel as one row, so pairs that are ruled out are never rows.
     """
 
     def may_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [(a, m["class"]) for a, n, x, held in zip(*[batch.column(c).to_pylist() for c in ("class", "n", "parity", "held")]) for m in held
-                     if 100 * min(n, m["n"]) >= threshold * max(n, m["n"])
+            pairs = [(a, m["class"]) for a, n, x, inside in zip(*[batch.column(c).to_pylist() for c in ("class", "n", "parity", "inside")])
+                     for m in inside if 100 * min(n, m["n"]) >= threshold * max(n, m["n"])
                      and (100 + threshold) * _least_difference(x, m["parity"]) <= (100 - threshold) * (n + m["n"])]
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     known = parities.select("class", "parity")
-    blocks = members.join(known, "class").groupBy("block").agg(F.collect_list(F.struct("class", "n", "parity")).alias("held"))
-    both = opened.select("class", "n", "block").join(known, "class").join(blocks, "block").select("class", "n", "parity", "held")
+    blocks = members.join(known, "class").groupBy("block").agg(F.collect_list(F.struct("class", "n", "parity")).alias("inside"))
+    both = near.join(known, "class").join(blocks, "block").select("class", "n", "parity", "inside")
     return materialize(map_batches(both, may_reach, "a bigint, b bigint"))
 
 

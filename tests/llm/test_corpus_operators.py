@@ -127,6 +127,20 @@ def test_whole_sets_are_made_only_for_texts_still_to_be_compared(spark, monkeypa
     assert compared and max(compared) <= 6  # the similar pair and the four that share its passage
 
 
+def test_whole_sets_are_not_made_for_blocks_that_parities_rule_out(spark, monkeypatch):
+    # Made-up words: six edited copies of one text, and thirty unlike texts that each share one passage with all of them.
+    draw = random.Random(8)
+    passage, own, *others = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(n)) for n in [60, 200] + [200] * 30]
+    texts = [f"{passage} {own} end{k}" for k in range(6)] + [f"{passage} {other}" for other in others]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    made = []
+    build = shingle_join._sets
+    monkeypatch.setattr(shingle_join, "_sets", lambda source, classes, width: made.append(classes.count()) or build(source, classes, width))
+    found = {r.doc_id: r.component_id for r in shingle_join.jaccard_components(docs, 4, 85).collect()}
+    assert found == {k: 0 if k < 6 else k for k in range(36)}
+    assert made == [6, 0]
+
+
 def test_pairs_that_parities_rule_out_are_never_rows(spark):
     rng = np.random.default_rng(7)
     whole = [rng.integers(0, 2**63, 100, np.uint64) for _ in range(40)]  # class 0 is like 1, which lacks 5 of its shingles
