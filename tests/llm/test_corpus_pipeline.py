@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import corpus_pipeline
+from strata.session import checkpoint_dir
 
 
 def test_packed_sequences_follow_the_source_weights(spark):
@@ -29,3 +31,19 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     docs = spark.createDataFrame([(k, t, "en", "s", 0) for k, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
     left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
     assert sorted(left, key=str) == sorted([(3, a), (None, b), (3, c), (5, None), (None, "")], key=str)
+
+
+def test_a_stage_removes_the_copies_of_the_one_before(spark, tmp_path):
+    # Invented words in lines of their own.
+    rng = random.Random(8)
+    texts = ["\n".join(" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(12)) for _ in range(8)) for _ in range(6)]
+    docs = spark.createDataFrame([(k, t, "en", "s", 0) for k, t in enumerate(texts)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    folder = Path(checkpoint_dir(spark).removeprefix("file:")) / "tables"
+    kept = set(folder.glob("*"))
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        before = set(folder.glob("*")) - kept
+        result = stage(spark, docs, "")
+        assert not before & set(folder.glob("*"))
+        result.write.parquet(str(tmp_path / str(k)))
+        docs = spark.read.parquet(str(tmp_path / str(k)))
+    assert docs.count() == 6
