@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tasks import map_batches
-from strata.session import materialize
+from strata.session import materialize, remove_copy
 
 RECORD_END = "\r\n\r\n"
 NEXT_RECORD = f"{RECORD_END}WARC/1."
@@ -44,13 +44,14 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     payload = F.coalesce(F.col(f"`{html_col}`"), F.lit("")).cast("binary")
     stored = materialize(pages.select(
         F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").cast("bigint").alias("page_id"),
-        F.col(f"`{url_col}`").alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest")))
+        F.col(f"`{url_col}`").alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest")), compression="zstd")
     first = (stored.where(F.octet_length("payload") >= REVISIT_BYTES).groupBy("digest")
              .agg(F.min(F.struct(F.col("page_id").isNull().alias("unknown"), "page_id", "row")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select(F.col("digest").alias("of"), "first.page_id", "first.row"))
     first = first.select("of", F.col("page_id").alias("refers_to"), F.col("row").alias("refers_to_row"))
-    revisits = (stored.select("row", "digest").join(first, F.col("digest") == F.col("of"))
-                .where("row <> refers_to_row").select(F.col("row").alias("again"), "refers_to", "refers_to_row"))
+    # Stored, so that Spark knows their size before the join: if they are few, payloads are not shuffled.
+    revisits = materialize(stored.select("row", "digest").join(first, F.col("digest") == F.col("of"))
+                           .where("row <> refers_to_row").select(F.col("row").alias("again"), "refers_to", "refers_to_row"))
     rows = (stored.join(revisits, F.col("row") == F.col("again"), "left")
             .select("row", "page_id", "url", "digest", "refers_to", "refers_to_row",
                     F.when(F.col("again").isNull(), F.col("payload")).alias("payload")))
@@ -87,6 +88,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     (map_batches(rows, records, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path))
+    remove_copy(revisits)
+    remove_copy(stored)
 
 
 def chunked(body: bytes) -> bytes:

@@ -19,6 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import encode, line_dedup, mixing, packing, page_text, passages, quality, shingle_join, token_counts, vector_search, warc
+from strata.session import noted_copies
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 DOCS = "doc_id bigint, text string, source string, seed string, n int"
@@ -350,3 +351,9 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert warc.unchunked(warc.chunked(b"ab" * 9000)) == b"ab" * 9000
     with pytest.raises(ValueError):
         warc.unchunked(b"5\r\nab\r\n")
+
+
+def test_no_stored_pages_are_left_once_archives_are_written(spark, tmp_path):
+    with noted_copies() as left:
+        warc.write_archives(spark.createDataFrame([(1, "u", "x" * 200), (2, "u", "x" * 200)], "page_id bigint, url string, html string"), str(tmp_path / "a"))
+    assert not left
