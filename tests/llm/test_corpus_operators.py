@@ -357,3 +357,21 @@ def test_no_stored_pages_are_left_once_archives_are_written(spark, tmp_path):
     with noted_copies() as left:
         warc.write_archives(spark.createDataFrame([(1, "u", "x" * 200), (2, "u", "x" * 200)], "page_id bigint, url string, html string"), str(tmp_path / "a"))
     assert not left
+
+
+def test_lines_that_only_share_a_phrase_are_not_read_again(spark, monkeypatch):
+    # Invented lines: all start with one phrase, and only the last is an edited copy of another.
+    rng, compared, sets_of = random.Random(5), [], line_dedup._sets_of
+    phrase = _words(rng, 12)
+    texts = [" ".join([*phrase, *_words(rng, 30)]) for _ in range(6)]
+    texts.append(texts[0].rsplit(" ", 1)[0] + " edited")
+
+    def counted(*args):
+        found = sets_of(*args)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "_sets_of", counted)
+    gone = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [(r.doc_id, r.first_id) for r in gone] == [(6, 0)]
+    assert sum(compared) == 2
